@@ -25,6 +25,7 @@ works unchanged on streaming DataFrames.
 
 from __future__ import annotations
 
+import decimal
 import math
 from dataclasses import dataclass
 
@@ -39,6 +40,7 @@ FEATURES = "features"
 SCALED = "scaledFeatures"
 LABEL = "label"
 LABEL_TEXT = "label_text"
+_EXACT_SUM_TYPE = "decimal(38,12)"
 
 
 @dataclass(frozen=True)
@@ -120,11 +122,18 @@ def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
         present = ~is_missing(c, spec)
         x = F.col(c)
         if c in spec.integer_numerics:
-            total = F.sum(F.when(present, x.cast("bigint")))
+            aggs.append(F.sum(F.when(present, x.cast("bigint"))).alias(f"{c}__sum"))
         else:
-            total = F.sum(F.when(present, x.cast("double")))
+            # Decimal sums are exact, so the mean does not depend on the order
+            # of summation (that is, on partitioning). Values a decimal cannot
+            # hold fall back to the double sum.
+            exact = F.when(present, x.try_cast(_EXACT_SUM_TYPE))
+            aggs += [
+                F.try_sum(exact).alias(f"{c}__exact"),
+                F.count(exact).alias(f"{c}__n_exact"),
+                F.sum(F.when(present, x.cast("double"))).alias(f"{c}__sum"),
+            ]
         aggs += [
-            total.alias(f"{c}__sum"),
             F.count(F.when(present, 1)).alias(f"{c}__n"),
             F.min(F.when(surv & present, x.cast("double"))).alias(f"{c}__lo"),
             F.max(F.when(surv & present, x.cast("double"))).alias(f"{c}__hi"),
@@ -184,8 +193,14 @@ def fills_from_statistics(stats: dict, spec: FeatureSpec = DEFAULT_SPEC) -> tupl
         n = stats[f"{c}__n"]
         if not n:
             raise ValueError(f"numeric field {c} has no value to compute a fill from")
-        total = stats[f"{c}__sum"]
-        mean = (int(total) / int(n)) if c in spec.integer_numerics else float(total) / n
+        if c in spec.integer_numerics:
+            mean = int(stats[f"{c}__sum"]) / int(n)
+        elif stats.get(f"{c}__exact") is not None and stats[f"{c}__n_exact"] == n:
+            with decimal.localcontext() as ctx:
+                ctx.prec = 60
+                mean = float(decimal.Decimal(stats[f"{c}__exact"]) / n)
+        else:
+            mean = float(stats[f"{c}__sum"]) / n
         means[c] = mean
         fills[c] = float(math.trunc(mean)) if c in spec.integer_numerics else mean
     return means, fills
