@@ -18,7 +18,9 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from riskloom import workspace
 from riskloom.operators import preprocessing as pp
+from riskloom.operators.layout import spread
 from riskloom.schema import DEFAULT_SPEC, FeatureSpec
 
 SEED = 42
@@ -59,7 +61,11 @@ def split_train_test(df: DataFrame, key: str = "seq", seed: int = SEED,
 def classifier(kind: str, seed: int = SEED):
     """The estimator for ``kind``: a 100-tree forest of depth 10, or 20 rounds
     of depth-5 boosted trees with step 0.1."""
-    common = dict(featuresCol=pp.SCALED, labelCol=pp.LABEL, predictionCol=CLASS_INDEX, seed=seed)
+    # Node ids are cached (and checkpointed to the shared folder) instead of
+    # shipping the growing trees to the executors on every level, and a
+    # larger statistics budget splits more nodes per pass over the data.
+    common = dict(featuresCol=pp.SCALED, labelCol=pp.LABEL, predictionCol=CLASS_INDEX, seed=seed,
+                  cacheNodeIds=True, maxMemoryInMB=1024, checkpointInterval=10)
     if kind == FOREST:
         est = RandomForestClassifier(numTrees=100, maxDepth=10, **common)
     elif kind == BOOSTED:
@@ -77,17 +83,26 @@ def training_frame(prepared: DataFrame, partitions: int, key: str = "seq") -> Da
 
 def train_classifier(labelled: DataFrame, kind: str = FOREST, seed: int = SEED, key: str = "seq",
                      spec: FeatureSpec = DEFAULT_SPEC, partitions: int | None = None) -> PipelineModel:
-    """Fit preprocessing and a classifier on labelled rows (no null target)."""
-    prep, state = pp.fit_preprocessing_model(labelled, spec)
-    if len(state.label_levels) < 2:
-        raise ValueError("training needs at least two target values")
-    n = partitions or labelled.sparkSession.sparkContext.defaultParallelism
-    prepared = training_frame(prep.transform(labelled).select(key, pp.SCALED, pp.LABEL), n, key)
-    prepared.persist()
+    """Fit preprocessing and a classifier on labelled rows (no null target).
+
+    The training rows are cached once for the two preprocessing passes, and
+    the prepared vectors are cached for the passes of the tree ensemble.
+    """
+    spark = labelled.sparkSession
+    workspace.ensure_checkpoint_dir(spark)
+    rows = spread(labelled).persist()
+    prepared = None
     try:
+        prep, state = pp.fit_preprocessing_model(rows, spec)
+        if len(state.label_levels) < 2:
+            raise ValueError("training needs at least two target values")
+        n = partitions or spark.sparkContext.defaultParallelism
+        prepared = training_frame(prep.transform(rows).select(key, pp.SCALED, pp.LABEL), n, key).persist()
         fitted = classifier(kind, seed).fit(prepared)
     finally:
-        prepared.unpersist()
+        if prepared is not None:
+            prepared.unpersist()
+        rows.unpersist()
     back = IndexToString(inputCol=CLASS_INDEX, outputCol=PREDICTED_VALUE, labels=[lv for lv, _ in state.label_levels])
     return PipelineModel(stages=list(prep.stages) + [fitted, back])
 
@@ -139,7 +154,7 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str], positive: str =
     not returned.
     """
     levels = target_levels(model)
-    out = model.transform(df)
+    out = model.transform(spread(df))
     prob = (vector_to_array(F.col(CLASS_PROBABILITY))[levels.index(positive)] if positive in levels
             else F.lit(0.0))
     return out.select(*keep, F.col(PREDICTED_VALUE).cast("int").alias("prediction"), prob.alias("probability"))

@@ -284,6 +284,8 @@ def encode_statement(state: PreprocessingState) -> str:
         parts.append(f"{value} AS {_q(f'feature_{s.slot}')}")
         if s.hi == s.lo:
             scaled = "0.5D"
+        elif (s.lo, s.hi) == (0.0, 1.0):
+            scaled = value
         else:
             scaled = f"({value} - {_sql_double(s.lo)}) / {_sql_double(s.hi - s.lo)}"
         parts.append(f"{scaled} AS {_q(f'scaled_{s.slot}')}")

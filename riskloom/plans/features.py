@@ -15,6 +15,7 @@ from pyspark.sql import types as T
 from riskloom import workspace
 from riskloom.operators import cleaning
 from riskloom.operators import preprocessing as pp
+from riskloom.operators.layout import spread
 from riskloom.schema import DEFAULT_SPEC
 from riskloom.sources.tables import read_loan_history
 
@@ -47,7 +48,7 @@ def category_vocabularies(history: DataFrame) -> DataFrame:
 
 def fitted(history: DataFrame) -> tuple[PipelineModel, pp.PreprocessingState, DataFrame]:
     model, state = pp.fit_preprocessing_model(history, spec)
-    return model, state, model.transform(history)
+    return model, state, model.transform(spread(history))
 
 
 def index_categories(history: DataFrame) -> DataFrame:

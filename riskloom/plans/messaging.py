@@ -43,8 +43,8 @@ def unscored_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
     Bodies are decoded before the shuffle so only a flag travels; the dedupe
     and the anti join share one hash partitioning on ``seq``.
     """
-    _, corrupt = msg.parse_body(F.col("value"))
-    flagged = messages.select("seq", "partition", "offset", "ts", (~corrupt).alias("decodable"))
+    keep = ("seq", "partition", "offset", "ts")
+    flagged = msg.with_parsed(messages, keep).select(*keep, (~F.col("corrupt")).alias("decodable"))
     distinct = flagged.dropDuplicates(["seq"])
     return distinct.join(log.select("seq"), "seq", "left_anti")
 

@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from riskloom.operators.layout import spread
 from riskloom.schema import APPLICATION_FIELDS, APPLICATION_SCHEMA, DOUBLE_NUMERICS
 
 CORRUPT = "_corrupt_record"
@@ -51,9 +52,7 @@ def _string_in_double(parsed: Column, body: Column) -> Column:
     return cond
 
 
-def parse_body(body: Column) -> tuple[Column, Column]:
-    """(parsed struct, corrupt flag) for a message body column."""
-    parsed = F.from_json(body, _PARSE_SCHEMA, _PARSE_OPTIONS)
+def corrupt_flag(parsed: Column, body: Column) -> Column:
     corrupt = (
         _blank(body)
         | parsed.isNull()
@@ -61,7 +60,19 @@ def parse_body(body: Column) -> tuple[Column, Column]:
         | ~_one_object_shape(body)
         | _string_in_double(parsed, body)
     )
-    return parsed, F.coalesce(corrupt, F.lit(True))
+    return F.coalesce(corrupt, F.lit(True))
+
+
+def with_parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, ``value``, the parsed body ``__p`` and ``corrupt``.
+
+    The body is parsed once per row: the struct comes out of a one-element
+    generator, so later filters (on ``corrupt`` or on decoded fields) cannot
+    be pushed below it and repeat the parse.
+    """
+    parsed = F.from_json(F.col("value"), _PARSE_SCHEMA, _PARSE_OPTIONS)
+    once = spread(messages).select(*keep, "value", F.inline(F.array(F.struct(parsed.alias("__p")))))
+    return once.select(*keep, "value", "__p", corrupt_flag(F.col("__p"), F.col("value")).alias("corrupt"))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
@@ -70,18 +81,16 @@ def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMN
     ``keep`` names the position columns carried through; the raw body is
     dropped. Corrupt rows have all 18 fields null.
     """
-    parsed, corrupt = parse_body(F.col("value"))
-    staged = messages.select(*keep, parsed.alias("__p"), corrupt.alias("corrupt"))
+    staged = with_parsed(messages, keep)
     fields = [F.when(~F.col("corrupt"), F.col("__p")[c]).alias(c) for c in APPLICATION_FIELDS]
     return staged.select(*keep, *fields, "corrupt")
 
 
-def rejection_reason(body: Column) -> Column:
+def reason_column(corrupt: Column, body: Column) -> Column:
     """Why a body cannot be decoded: empty, malformed or type; null when it decodes.
 
     The second, untyped parse only runs for corrupt rows.
     """
-    _, corrupt = parse_body(body)
     as_object = F.from_json(body, T.MapType(T.StringType(), T.StringType()), {"allowNonNumericNumbers": "true"})
     return (F.when(~corrupt, F.lit(None).cast("string"))
             .when(_blank(body), F.lit(EMPTY))
@@ -89,10 +98,14 @@ def rejection_reason(body: Column) -> Column:
             .otherwise(F.lit(TYPE)))
 
 
+def with_reasons(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
+    """``keep`` columns, ``value`` and ``reason`` (null when the body decodes)."""
+    return with_parsed(messages, keep).select(*keep, "value", reason_column(F.col("corrupt"), F.col("value")).alias("reason"))
+
+
 def quarantine_messages(messages: DataFrame, keep: tuple[str, ...] = ("seq", "partition", "offset")) -> DataFrame:
     """The messages that cannot be decoded, with their body unchanged and a reason."""
-    return (messages.select(*keep, "value", rejection_reason(F.col("value")).alias("reason"))
-            .where(F.col("reason").isNotNull()))
+    return with_reasons(messages, keep).where(F.col("reason").isNotNull())
 
 
 def encode_applications(df: DataFrame, keep: tuple[str, ...] = ("seq",)) -> DataFrame:

@@ -42,8 +42,7 @@ def start_landing(stream: DataFrame, landing: str, checkpoint: str, trigger: str
 def start_reject_counts(stream: DataFrame, result_root: str, checkpoint: str,
                         trigger: str | None = None) -> StreamingQuery:
     """Running count of undecodable messages per reason, copies included."""
-    counts = (stream.select(msg.rejection_reason(F.col("value")).alias("reason"))
-              .where(F.col("reason").isNotNull())
+    counts = (msg.with_reasons(stream, ()).where(F.col("reason").isNotNull())
               .groupBy("reason").agg(F.count(F.lit(1)).alias("count")))
     return (counts.writeStream.outputMode("complete")
             .foreachBatch(lambda df, bid: sinks.write_snapshot(df, result_root, bid))
