@@ -81,6 +81,14 @@ def evaluate_holdout_auc_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "model string, test_rows bigint, defaults bigint, auc double")
 
 
+def holdout_confusion_counts_job(spark: SparkSession, folder: str) -> DataFrame:
+    """How the forest's hold-out predictions meet the observed outcome: one row
+    per (Default, prediction) pair with its count, so the share of defaults the
+    model flags at its 0.5 threshold is visible next to its ranking quality."""
+    scored = _train_job(spark, folder, FOREST)
+    return scored.groupBy("Default", "prediction").agg(F.count(F.lit(1)).alias("count"))
+
+
 def persist_reload_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save twice with overwrite, load back, and score the whole history
     with both models side by side (no join: the second model scores the first

@@ -122,3 +122,10 @@ def test_training_is_repeatable(spark, small, kind):
     a = models.score(models.train_classifier(history, kind), history, ["seq"]).collect()
     b = models.score(models.train_classifier(history.repartition(3), kind), history, ["seq"]).collect()
     assert sorted(a) == sorted(b)
+
+
+def test_confusion_counts_cover_the_holdout(spark, small):
+    counts = tr.holdout_confusion_counts_job(spark, small).collect()
+    holdout = tr.train_forest_model_job(spark, small)
+    assert sum(r["count"] for r in counts) == holdout.count()
+    assert {(r.Default, r.prediction) for r in counts} <= {(0, 0), (0, 1), (1, 0), (1, 1)}
