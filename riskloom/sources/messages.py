@@ -66,13 +66,15 @@ def corrupt_flag(parsed: Column, body: Column) -> Column:
 def with_parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     """``keep`` columns, ``value``, the parsed body ``__p`` and ``corrupt``.
 
-    The body is parsed once per row: the struct comes out of a one-element
-    generator, so later filters (on ``corrupt`` or on decoded fields) cannot
-    be pushed below it and repeat the parse.
+    The body is parsed once per row and checked once per row: the parsed
+    struct and then the flag each come out of a one-element generator, so
+    later filters (on ``corrupt`` or on decoded fields, such as the skip
+    filter of an indexer) cannot be pushed below them and repeat the work.
     """
     parsed = F.from_json(F.col("value"), _PARSE_SCHEMA, _PARSE_OPTIONS)
     once = spread(messages).select(*keep, "value", F.inline(F.array(F.struct(parsed.alias("__p")))))
-    return once.select(*keep, "value", "__p", corrupt_flag(F.col("__p"), F.col("value")).alias("corrupt"))
+    flag = corrupt_flag(F.col("__p"), F.col("value"))
+    return once.select(*keep, "value", "__p", F.inline(F.array(F.struct(flag.alias("corrupt")))))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
