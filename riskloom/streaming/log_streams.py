@@ -25,7 +25,7 @@ LOG_SCHEMA = T.StructType([T.StructField("_id", T.StringType(), True)] + list(PR
 LOG_COLUMNS = ("_id",) + PREDICTION_FIELDS
 
 
-def log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int | None = None) -> DataFrame:
+def log_stream(spark: SparkSession, folder: str, max_files_per_trigger: int = 1000) -> DataFrame:
     return table_stream(spark, folder, "prediction_log", LOG_SCHEMA, max_files_per_trigger)
 
 
