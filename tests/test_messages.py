@@ -14,7 +14,7 @@ from riskloom.schema import APPLICATION_FIELDS, DOUBLE_NUMERICS, INTEGER_NUMERIC
 from riskloom.sources import messages as msg
 
 
-def reference_decode(body):
+def plain_decode(body):
     """(fields or None, reason or None) by the decoding rules, in plain Python."""
     if body is None or body.strip(" \t\r\n") == "":
         return None, "empty"
@@ -50,7 +50,7 @@ def same(a, b):
 
 
 @pytest.mark.parametrize("scale", ["sf0.001", "odd"])
-def test_decoding_matches_reference(spark, scale):
+def test_decoding_matches_plain_decoder(spark, scale):
     from conftest import data_dir
 
     folder = data_dir(scale)
@@ -59,7 +59,7 @@ def test_decoding_matches_reference(spark, scale):
     rejects = mg.quarantine_bad_messages_job(spark, folder).collect()
     expected_reasons = {}
     for r in raw:
-        fields, reason = reference_decode(r.value)
+        fields, reason = plain_decode(r.value)
         got = decoded[(r.seq, r.offset, r.partition)]
         assert got.corrupt == (fields is None), r.value
         if fields is None:
@@ -85,7 +85,7 @@ def test_made_up_bodies(spark):
     decoded = {r.seq: r for r in msg.decode_messages(df).collect()}
     reasons = {r.seq: r.reason for r in msg.quarantine_messages(df).collect()}
     for i, b in enumerate(bodies):
-        fields, reason = reference_decode(b)
+        fields, reason = plain_decode(b)
         if b in ('{"Age": 1} trailing', '{"InterestRate": "NaN"}'):
             fields, reason = None, ("malformed" if "trailing" in b else "type")
         assert decoded[i].corrupt == (fields is None), b
