@@ -8,7 +8,6 @@ purpose, and over the log collapsed to one row per ``seq``.
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.operators import monitoring as mon

@@ -61,7 +61,3 @@ def drop_invalid_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     kept = cleaning.drop_invalid_categories(decoded, vocab, DEFAULT_SPEC)
     return kept.select("seq", "partition", "offset", *CATEGORICALS)
 
-
-def messages_topic(folder: str) -> topics.Topic:
-    return topics.table_topic(folder, "application_messages")
-
