@@ -61,3 +61,48 @@ def drop_invalid_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     kept = cleaning.drop_invalid_categories(decoded, vocab, DEFAULT_SPEC)
     return kept.select("seq", "partition", "offset", *CATEGORICALS)
 
+
+
+LATENESS_BLOCK = 1 << 22
+
+
+def message_lateness_profile(messages: DataFrame, block: int = LATENESS_BLOCK) -> DataFrame:
+    """Per broker partition: distinct messages, late messages and the largest lateness.
+
+    A message is late when some message at a lower ``seq`` has a later broker
+    time; its lateness is that latest earlier time minus its own, in seconds.
+    The running maximum over ``seq`` is computed in two levels so no task sees
+    the whole stream: block maxima (one row per block of ``block`` positions)
+    get a running maximum over blocks, and rows get a running maximum inside
+    their own block.
+    """
+    from pyspark.sql import Window
+
+    rows = (messages.dropDuplicates(["seq"]).select("seq", "partition", "ts")
+            .withColumn("__blk", F.floor(F.col("seq") / F.lit(block)).cast("bigint")))
+    before = Window.orderBy("__blk").rowsBetween(Window.unboundedPreceding, -1)
+    blocks = (rows.groupBy("__blk").agg(F.max("ts").alias("__blk_max"))
+              .select("__blk", F.max("__blk_max").over(before).alias("__prior")))
+    inside = Window.partitionBy("__blk").orderBy("seq").rowsBetween(Window.unboundedPreceding, -1)
+    ranked = rows.withColumn("__inside", F.max("ts").over(inside)).join(blocks, "__blk")
+    latest_before = F.greatest(F.col("__inside"), F.col("__prior"))
+    lateness = (F.unix_micros(latest_before) - F.unix_micros(F.col("ts"))) / 1e6
+    flagged = ranked.select("partition", F.when(latest_before > F.col("ts"), lateness).alias("__late"))
+    return (flagged.groupBy("partition")
+            .agg(F.count(F.lit(1)).alias("messages"), F.count("__late").alias("late_messages"),
+                 F.max("__late").alias("max_lateness_seconds")))
+
+
+def message_lateness_profile_job(spark: SparkSession, folder: str) -> DataFrame:
+    return message_lateness_profile(read_application_messages(spark, folder))
+
+
+# Reference SQL over the table ``application_messages`` (run in DuckDB by the tests).
+MESSAGE_LATENESS_PROFILE_SQL = """
+WITH d AS (SELECT DISTINCT ON (seq) seq, "partition", ts FROM application_messages ORDER BY seq),
+r AS (SELECT "partition", ts, max(ts) OVER (ORDER BY seq ROWS BETWEEN UNBOUNDED PRECEDING AND 1 PRECEDING) AS prev FROM d)
+SELECT "partition", CAST(count(*) AS BIGINT) AS messages,
+       CAST(count(*) FILTER (WHERE prev > ts) AS BIGINT) AS late_messages,
+       max(CASE WHEN prev > ts THEN (epoch_us(prev) - epoch_us(ts)) / 1e6 END) AS max_lateness_seconds
+FROM r GROUP BY "partition"
+"""

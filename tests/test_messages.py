@@ -142,3 +142,14 @@ def test_invalid_categories_are_dropped(spark, small):
     for r in rows:
         for c in CATEGORICALS:
             assert r[c] in vocab[c]
+
+
+@pytest.mark.parametrize("block", [7, 1 << 22])
+@pytest.mark.parametrize("scale", ["sf0.001", "odd"])
+def test_lateness_profile_matches_sql(spark, scale, block):
+    from conftest import assert_matches_sql, data_dir
+    from riskloom.sources.tables import read_application_messages
+
+    folder = data_dir(scale)
+    out = mg.message_lateness_profile(read_application_messages(spark, folder), block)
+    assert_matches_sql(out, folder, mg.MESSAGE_LATENESS_PROFILE_SQL)
