@@ -153,3 +153,19 @@ def test_lateness_profile_matches_sql(spark, scale, block):
     folder = data_dir(scale)
     out = mg.message_lateness_profile(read_application_messages(spark, folder), block)
     assert_matches_sql(out, folder, mg.MESSAGE_LATENESS_PROFILE_SQL)
+
+
+def test_streamed_publishing_delivers_each_message_once(spark, small):
+    from riskloom import workspace
+    from riskloom.sources import topics
+    from riskloom.sources.tables import read_loan_history
+    from riskloom.streaming.runner import table_stream
+
+    root = workspace.fresh_folder(spark, "publish-stream")
+    topic = topics.Topic("folder", f"{root}/topic")
+    stream = msg.encode_applications(table_stream(spark, small, "loan_history", read_loan_history(spark, small).schema))
+    topics.publish_stream(stream, topic, f"{root}/ck").awaitTermination()
+    topics.publish_stream(stream, topic, f"{root}/ck").awaitTermination()
+    published = topics.read_published(spark, topic)
+    n = spark.read.parquet(f"{small}/loan_history.parquet").count()
+    assert published.count() == n == published.select("seq").distinct().count()
