@@ -58,9 +58,9 @@ def split_train_test(df: DataFrame, key: str = "seq", seed: int = SEED,
 # ---------------------------------------------------------------- training
 
 
-def classifier(kind: str, seed: int = SEED):
+def classifier(kind: str, seed: int = SEED, params: dict | None = None):
     """The estimator for ``kind``: a 100-tree forest of depth 10, or 20 rounds
-    of depth-5 boosted trees with step 0.1."""
+    of depth-5 boosted trees with step 0.1; ``params`` overrides settings."""
     # Node ids are cached (and checkpointed to the shared folder) instead of
     # shipping the growing trees to the executors on every level, and a
     # larger statistics budget splits more nodes per pass over the data.
@@ -72,6 +72,8 @@ def classifier(kind: str, seed: int = SEED):
         est = GBTClassifier(maxIter=20, maxDepth=5, stepSize=0.1, **common)
     else:
         raise ValueError(f"unknown classifier kind {kind!r}")
+    if params:
+        est = est.setParams(**params)
     return est.setProbabilityCol(CLASS_PROBABILITY).setRawPredictionCol(CLASS_RAW)
 
 
@@ -82,7 +84,8 @@ def training_frame(prepared: DataFrame, partitions: int, key: str = "seq") -> Da
 
 
 def train_classifier(labelled: DataFrame, kind: str = FOREST, seed: int = SEED, key: str = "seq",
-                     spec: FeatureSpec = DEFAULT_SPEC, partitions: int | None = None) -> PipelineModel:
+                     spec: FeatureSpec = DEFAULT_SPEC, partitions: int | None = None,
+                     params: dict | None = None) -> PipelineModel:
     """Fit preprocessing and a classifier on labelled rows (no null target).
 
     The training rows are cached once for the two preprocessing passes, and
@@ -98,7 +101,7 @@ def train_classifier(labelled: DataFrame, kind: str = FOREST, seed: int = SEED,
             raise ValueError("training needs at least two target values")
         n = partitions or spark.sparkContext.defaultParallelism
         prepared = training_frame(prep.transform(rows).select(key, pp.SCALED, pp.LABEL), n, key).persist()
-        fitted = classifier(kind, seed).fit(prepared)
+        fitted = classifier(kind, seed, params).fit(prepared)
     finally:
         if prepared is not None:
             prepared.unpersist()

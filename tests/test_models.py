@@ -129,3 +129,30 @@ def test_confusion_counts_cover_the_holdout(spark, small):
     holdout = tr.train_forest_model_job(spark, small)
     assert sum(r["count"] for r in counts) == holdout.count()
     assert {(r.Default, r.prediction) for r in counts} <= {(0, 0), (0, 1), (1, 0), (1, 1)}
+
+
+RULE = "CASE WHEN EmploymentType = 'Unemployed' AND HasCoSigner = 'No' THEN 1 ELSE 0 END"
+
+
+@pytest.mark.parametrize("kind,params", [
+    ("forest", {"numTrees": 5, "maxDepth": 4, "featureSubsetStrategy": "all"}),
+    ("boosted", {"maxIter": 3, "maxDepth": 4}),
+])
+def test_rule_model_survives_save_load_and_scores_like_sql(spark, small, kind, params):
+    from conftest import assert_matches_sql
+    from riskloom import workspace
+    from riskloom.sources.tables import read_loan_history
+
+    # The history relabelled by a rule a small ensemble learns exactly.
+    history = read_loan_history(spark, small)
+    clean = history.where("EmploymentType IN ('Full-time', 'Part-time', 'Unemployed') AND HasCoSigner IN ('Yes', 'No')")
+    relabelled = clean.withColumn("Default", F.expr(RULE))
+    path = models.save_model(models.train_classifier(relabelled, kind, params=params),
+                             workspace.fresh_folder(spark, "rule-model"))
+    loaded = models.load_model(path)
+    scored = models.score(loaded, history, ["seq"]).select("seq", "prediction")
+    known = " AND ".join(f"{c} IS NOT NULL" for c in ("Education", "EmploymentType", "MaritalStatus", "HasMortgage"))
+    sql = (f"SELECT seq, {RULE} AS prediction FROM loan_history WHERE {known} "
+           "AND EmploymentType IN ('Full-time', 'Part-time', 'Unemployed') AND HasCoSigner IN ('Yes', 'No')")
+    only_known = scored.join(clean.select("seq"), "seq", "left_semi")
+    assert_matches_sql(only_known, small, sql)
