@@ -55,12 +55,12 @@ def refresh_dashboard(batch: DataFrame, batch_id: int, state_root: str, summary_
     spark = batch.sparkSession
     newest = batch.select(*LOG_COLUMNS).orderBy(*mon.newest_first()).limit(n)
     if batch_id > 0:
-        previous = sinks.read_table(spark, sinks.snapshot_path(state_root, batch_id - 1), LOG_SCHEMA)
+        previous = sinks.read_snapshot(spark, state_root, batch_id - 1, LOG_SCHEMA)
         if previous is None:
             raise RuntimeError(f"dashboard state of batch {batch_id - 1} is missing under {state_root}")
         newest = newest.unionByName(previous.select(*LOG_COLUMNS)).orderBy(*mon.newest_first()).limit(n)
     sinks.write_snapshot(newest, state_root, batch_id)
-    state = spark.read.schema(LOG_SCHEMA).parquet(sinks.snapshot_path(state_root, batch_id))
+    state = sinks.read_snapshot(spark, state_root, batch_id, LOG_SCHEMA)
     sinks.write_snapshot(mon.dashboard_summary(state), summary_root, batch_id)
 
 
