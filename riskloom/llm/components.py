@@ -1,7 +1,8 @@
 """Connected components by alternating large-star and small-star steps.
 
 Every step is an aggregate of neighbour minima and a join back, so the
-neighbours of a hub are never gathered in one place. Both steps keep the
+neighbours of a hub are never gathered in one place; the minima are written
+first, which lets Spark split a hub's rows in the join. Both steps keep the
 components and move every node towards the smallest id of its component.
 """
 
@@ -21,10 +22,10 @@ def _star(edges: DataFrame, large: bool) -> DataFrame:
     """
     if large:
         around = edges.select("u", "v").unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v")))
-        lowest = around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low"))
+        lowest = settle(around.groupBy("u").agg(F.least(F.min("v"), F.col("u")).alias("low")), "minima")
         moved = around.where("v > u").join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v"))
     else:
-        lowest = edges.groupBy("u").agg(F.min("v").alias("low"))
+        lowest = settle(edges.groupBy("u").agg(F.min("v").alias("low")), "minima")
         moved = edges.join(lowest, "u").select(F.col("v").alias("u"), F.col("low").alias("v")).unionByName(
             lowest.select("u", F.col("low").alias("v")))
     return moved.where("u != v").distinct()

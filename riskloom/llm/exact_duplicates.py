@@ -78,6 +78,8 @@ def current_groups(spark: SparkSession, groups: str) -> DataFrame:
 def _stateful_session(spark: SparkSession) -> SparkSession:
     session = spark.newSession()
     session.conf.set("spark.sql.streaming.stateStore.providerClass", ROCKSDB)
+    # Else every state partition reserves megabytes that small ones never fill.
+    session.conf.set("spark.sql.streaming.stateStore.rocksdb.allowFAllocate", "false")
     session.conf.set("spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions"))
     return session
 
@@ -98,8 +100,9 @@ def exact_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     start_digest_state(arriving, f"{root}/groups", f"{root}/checkpoint", key_bytes).awaitTermination()
 
     seen = spark.read.schema(FINGERPRINT).parquet(f"{root}/arrived").withColumn("key", F.substring("digest", 1, key_bytes))
-    groups = current_groups(spark, f"{root}/groups").select(
-        F.col("digest").alias("key"), F.col("n").alias("group_size"), F.col("id").alias("keep_id"))
+    # Settled first: a join of its own lets Spark split a digest that very many rows share.
+    groups = settle(current_groups(spark, f"{root}/groups").select(
+        F.col("digest").alias("key"), F.col("n").alias("group_size"), F.col("id").alias("keep_id")), "groups")
     placed = settle(seen.join(groups, "key"), "placed")
 
     hits = placed.where("group_size > 1").select(F.col("id").alias("hit"), F.col("locator").alias("at"), "key").distinct()

@@ -151,8 +151,9 @@ def rare_shingle_pairs(placed: DataFrame, sets: DataFrame, params: NearDuplicate
 def find_components(docs: DataFrame, signed: DataFrame, params: NearDuplicateParams) -> DataFrame:
     """(node, component) over documents with different sets; unlinked ones are absent."""
     members = signed.select("id", F.explode("buckets").alias("bucket"))
-    leaders = members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
-    others = settle(members.join(leaders.drop("n"), "bucket").where("id != leader"), "buckets")
+    leaders = settle(members.groupBy("bucket").agg(F.min("id").alias("leader"), F.count(F.lit(1)).alias("n")).where("n > 1")
+                     .drop("n"), "leaders")
+    others = settle(members.join(leaders, "bucket").where("id != leader"), "buckets")
     pairs = close_signatures(others.select(F.col("leader").alias("a"), F.col("id").alias("b")).distinct(), signed, params)
     named = settle(pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct(), "compared")
     links = confirmed(pairs, sets_of(named, docs, params), params)

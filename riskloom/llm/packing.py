@@ -24,15 +24,15 @@ from dataclasses import dataclass, field
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from riskloom.llm.running import TASK_BITS, running_start
 from riskloom.llm.tables import settle
 
 # The split pattern and the one special token of the vocabulary file.
 SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 SPECIAL = {"<|endoftext|>": 50256}
-TASK_BITS = 33  # monotonically_increasing_id puts the task above these bits
 
 
 @dataclass(frozen=True)
@@ -74,19 +74,9 @@ def tokenized(docs: DataFrame, params: PackingParams) -> DataFrame:
                        "text").mapInArrow(encode, "row bigint, id bigint, source string, n bigint, ids binary")
 
 
-def _before(df: DataFrame, keys: list[str], block: str, order: list[str], name: str) -> DataFrame:
-    """Add ``name``: the sum of n over all earlier rows, by ``block`` and then ``order``, within ``keys``."""
-    blocks = df.groupBy(*keys, block).agg(F.sum("n").alias("held"))
-    earlier = Window.partitionBy(*keys).orderBy(block).rowsBetween(Window.unboundedPreceding, -1)
-    base = blocks.select(*keys, block, F.coalesce(F.sum("held").over(earlier), F.lit(0)).alias("base"))
-    inside = Window.partitionBy(*keys, block).orderBy(*order).rowsBetween(Window.unboundedPreceding, -1)
-    return df.withColumn("inside", F.coalesce(F.sum("n").over(inside), F.lit(0))).join(base, [*keys, block]).withColumn(
-        name, F.col("base") + F.col("inside")).drop("base", "inside")
-
-
 def stream_places(lengths: DataFrame, params: PackingParams) -> DataFrame:
     """(row, place): where each document of lengths (row, source, n) starts in the token stream."""
-    queued = _before(lengths.withColumn("task", F.shiftright("row", TASK_BITS)), ["source"], "task", ["row"], "queued")
+    queued = running_start(lengths.withColumn("task", F.shiftright("row", TASK_BITS)), ["source"], "task", ["row"], "queued")
     totals = lengths.groupBy("source").agg(F.sum("n").alias("all_tokens"))
     if params.proportions is None:
         whole = totals.agg(F.sum("all_tokens")).first()[0] or 1
@@ -99,7 +89,7 @@ def stream_places(lengths: DataFrame, params: PackingParams) -> DataFrame:
         "round", F.ceil((F.col("queued") + F.col("n")) / (F.col("share") * params.length)).cast("bigint"))
     served = settle(served.select("row", "source", "n", "round", F.floor(F.col("round") / params.rounds_per_block).alias("block"))
                     .withColumn("all", F.lit(0)), "rounds")
-    return _before(served, ["all"], "block", ["round", "source", "row"], "place").select("row", "place")
+    return running_start(served, ["all"], "block", ["round", "source", "row"], "place").select("row", "place")
 
 
 def sequence_ends(total: int, length: int) -> list[int]:
