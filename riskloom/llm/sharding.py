@@ -17,28 +17,42 @@ from riskloom.llm.running import TASK_BITS, running_start
 from riskloom.llm.tables import settle
 
 UNIT = 1 << 30
+LARGE = 64  # a community is large from this part of a quota on
 
 
 def propagate(members: DataFrame, quotas: list[int], rounds: int = 8) -> DataFrame:
     """(row, shard) for members (row, community): communities gathered under the quotas.
 
-    Each round joins every member with the counts of its neighbours' shards. A
-    shard that more members want than it has room for takes in whole
-    communities by hash, up to the share that fits.
+    Each round joins every member with the counts of its neighbours' shards. The
+    large communities, of which the quotas leave room for ``LARGE`` per shard at
+    most, are placed one by one. For the small ones, a shard that more members
+    want than it has room for takes in communities by hash, up to the share that fits.
     """
     shards = len(quotas)
     state = settle(members.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "labels")
     for turn in range(rounds):
         counts = settle(state.groupBy("community", "shard").agg(F.count(F.lit(1)).alias("n")), "label-counts")
         wanted = counts.groupBy("community").agg(F.max(F.struct("n", -F.col("shard"))).alias("best"), F.sum("n").alias("size")).select(
-            "community", (-F.col("best.col2")).alias("target"), (F.col("size") - F.col("best.n")).alias("moving"))
-        load = {r["shard"]: r["n"] for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect()}
-        demand = {r["target"]: r["n"] for r in wanted.groupBy("target").agg(F.sum("moving").alias("n")).collect()}
-        if not sum(demand.values()):
+            "community", (-F.col("best.col2")).alias("target"), "size", (F.col("size") - F.col("best.n")).alias("moving")).where("moving > 0")
+        room = [max(0, q) for q in quotas]
+        for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect():
+            room[r["shard"]] -= r["n"]
+        large = F.col("size") * LARGE > max(quotas)
+        placed = []
+        for r in sorted(wanted.where(large).collect(), key=lambda r: (-r["size"], r["community"])):
+            target = r["target"] if room[r["target"]] >= r["moving"] else max(range(shards), key=lambda s: (room[s], -s))
+            need = r["moving"] if target == r["target"] else r["size"]
+            if room[target] >= need:
+                room[target] -= need
+                placed.append((r["community"], target))
+        small = wanted.where(~large)
+        demand = {r["target"]: r["n"] for r in small.groupBy("target").agg(F.sum("moving").alias("n")).collect()}
+        if not placed and not demand:
             break
-        share = [int(UNIT * min(1.0, max(0, quotas[s] - load.get(s, 0)) / max(1, demand.get(s, 0)))) for s in range(shards)]
-        accepted = settle(wanted.where((F.col("moving") > 0) & (F.pmod(F.xxhash64("community", F.lit(turn)), F.lit(UNIT))
-                                       < F.array(*map(F.lit, share))[F.col("target")])).select("community", "target"), "moves")
+        share = [int(UNIT * min(1.0, max(0, room[s]) / max(1, demand.get(s, 0)))) for s in range(shards)]
+        accepted = settle(small.where(F.pmod(F.xxhash64("community", F.lit(turn)), F.lit(UNIT)) < F.array(*map(F.lit, share))[F.col("target")])
+                          .select("community", "target").unionByName(
+            members.sparkSession.createDataFrame(placed, "community bigint, target int")), "moves")
         state = settle(state.join(accepted, "community", "left").select(
             "row", "community", F.coalesce("target", "shard").alias("shard")), "labels")
     return state.select("row", "shard")
