@@ -34,16 +34,13 @@ def select_model_columns(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, keep:
     return df.select(*keep, *spec.model_fields)
 
 
-def drop_invalid_categories(df: DataFrame, vocabularies: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+def drop_invalid_categories(df: DataFrame, levels: dict[str, list[str]], spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
     """Keep rows whose categoricals (after the Unknown fill) are all known levels.
 
-    ``vocabularies`` has one row per (column, level). It is bounded by the
-    number of distinct levels, not by the data, and is joined by a left semi
-    join per field, so Spark broadcasts it when its measured size allows and
-    shuffles otherwise.
+    ``levels`` are a fitted model's: as many as there are spellings, not rows.
+    A filter needs no shuffle, however common a value is.
     """
     out = fill_unknown_categories(df, spec)
     for c in spec.categoricals:
-        levels = vocabularies.where(F.col("column") == c).select(F.col("level").alias(f"__{c}_level"))
-        out = out.join(levels, out[c] == levels[f"__{c}_level"], "left_semi")
+        out = out.where(F.col(c).isin(levels.get(c, [])))
     return out

@@ -77,6 +77,12 @@ def classifier(kind: str, seed: int = SEED, params: dict | None = None):
     return est.setProbabilityCol(CLASS_PROBABILITY).setRawPredictionCol(CLASS_RAW)
 
 
+def training_partitions(rows: int) -> int:
+    """Partitions for ``rows`` training rows. Trees are grown from samples drawn
+    per partition, so their number follows the rows and never the cluster."""
+    return max(1, min(-(-rows // 5_000), 2_000 + rows // 1_000_000))
+
+
 def training_frame(prepared: DataFrame, partitions: int, key: str = "seq") -> DataFrame:
     """Hash-partition by key and sort within partitions, so the trees see the
     same rows in the same order whatever the input partitioning."""
@@ -99,7 +105,7 @@ def train_classifier(labelled: DataFrame, kind: str = FOREST, seed: int = SEED,
         prep, state = pp.fit_preprocessing_model(rows, spec)
         if len(state.label_levels) < 2:
             raise ValueError("training needs at least two target values")
-        n = partitions or spark.sparkContext.defaultParallelism
+        n = partitions or training_partitions(rows.count())
         prepared = training_frame(prep.transform(rows).select(key, pp.SCALED, pp.LABEL), n, key).persist()
         fitted = classifier(kind, seed, params).fit(prepared)
     finally:
@@ -157,7 +163,7 @@ def score(model: PipelineModel, df: DataFrame, keep: list[str], positive: str =
     not returned.
     """
     levels = target_levels(model)
-    out = model.transform(spread(df))
+    out = model.transform(df)
     prob = (vector_to_array(F.col(CLASS_PROBABILITY))[levels.index(positive)] if positive in levels
             else F.lit(0.0))
     return out.select(*keep, F.col(PREDICTED_VALUE).cast("int").alias("prediction"), prob.alias("probability"))

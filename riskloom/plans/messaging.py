@@ -8,6 +8,7 @@ from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.operators import cleaning
+from riskloom.operators.layout import spread
 from riskloom.operators import preprocessing as pp
 from riskloom.schema import CATEGORICALS, DEFAULT_SPEC
 from riskloom.sources import messages as msg
@@ -16,13 +17,13 @@ from riskloom.sources.tables import read_application_messages, read_loan_history
 
 
 def decode_application_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return msg.decode_messages(read_application_messages(spark, folder))
+    return msg.decode_messages(spread(read_application_messages(spark, folder)))
 
 
 def quarantine_bad_messages_job(spark: SparkSession, folder: str) -> DataFrame:
     """Write the undecodable messages to their own rejects folder and read it back."""
     rejects = workspace.fresh_folder(spark, "message-rejects")
-    msg.quarantine_messages(read_application_messages(spark, folder)).write.mode("errorifexists").parquet(rejects)
+    msg.quarantine_messages(spread(read_application_messages(spark, folder))).write.mode("errorifexists").parquet(rejects)
     return spark.read.parquet(rejects)
 
 
@@ -50,15 +51,17 @@ def unscored_messages(messages: DataFrame, log: DataFrame) -> DataFrame:
 
 
 def unscored_messages_job(spark: SparkSession, folder: str) -> DataFrame:
-    return unscored_messages(read_application_messages(spark, folder), read_prediction_log_table(spark, folder))
+    return unscored_messages(spread(read_application_messages(spark, folder)), read_prediction_log_table(spark, folder))
 
 
 def drop_invalid_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     """Decoded messages whose categoricals are all levels fitted on the history."""
     history = read_loan_history(spark, folder)
-    vocab = pp.category_counts(history, DEFAULT_SPEC).where(F.col("column") != DEFAULT_SPEC.target).select("column", "level")
-    decoded = msg.decode_messages(read_application_messages(spark, folder)).where(~F.col("corrupt"))
-    kept = cleaning.drop_invalid_categories(decoded, vocab, DEFAULT_SPEC)
+    levels: dict[str, list[str]] = {}
+    for r in pp.category_counts(history, DEFAULT_SPEC).select("column", "level").collect():
+        levels.setdefault(r["column"], []).append(r["level"])
+    decoded = msg.decode_messages(spread(read_application_messages(spark, folder))).where(~F.col("corrupt"))
+    kept = cleaning.drop_invalid_categories(decoded, levels, DEFAULT_SPEC)
     return kept.select("seq", "partition", "offset", *CATEGORICALS)
 
 

@@ -8,6 +8,8 @@ part never informs any fitted value.
 
 from __future__ import annotations
 
+import datetime
+import hashlib
 import time
 import uuid
 
@@ -19,12 +21,11 @@ from riskloom.operators import models
 from riskloom.operators.models import BOOSTED, FOREST
 from riskloom.schema import APPLICATION_FIELDS
 from riskloom.sources import prediction_store as store
-from riskloom.sources.tables import read_loan_history, read_prediction_log_table
+from riskloom.sources.tables import read_loan_history, read_prediction_log_table, read_table
 
 SCORED_COLUMNS = ("seq", "Default", "probability", "prediction")
 
-# Models saved by this process, by (shared root, table folder, kind).
-_saved: dict[tuple[str, str, str], str] = {}
+_REGISTRY = "model string, published timestamp"
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -42,20 +43,40 @@ def train_and_score_holdout(history: DataFrame, kind: str, path: str) -> DataFra
 def _train_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
     path = workspace.fresh_folder(spark, f"models/{kind}")
     out = train_and_score_holdout(read_loan_history(spark, folder), kind, path)
-    _saved[(workspace.shared_root(spark), folder, kind)] = path
+    make_current(spark, folder, path, kind)
     return out
 
 
+def _registry(spark: SparkSession, folder: str, kind: str) -> str:
+    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
+    return f"{workspace.shared_root(spark)}/riskloom/current-models/{kind}-{name}"
+
+
+def make_current(spark: SparkSession, folder: str, path: str, kind: str = FOREST) -> None:
+    """Record the completely saved model at ``path`` as the one that scoring
+    ``folder``'s applications uses from now on, in every process.
+
+    Records are only added, so a failed run leaves the earlier model current.
+    """
+    now = datetime.datetime.now(datetime.timezone.utc)
+    spark.createDataFrame([(path, now)], _REGISTRY).coalesce(1).write.mode("append").parquet(_registry(spark, folder, kind))
+
+
+def current_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str | None:
+    """The location recorded last by :func:`make_current`, or None."""
+    records = read_table(spark, _registry(spark, folder, kind))
+    return None if records is None else records.agg(F.max_by("model", "published")).first()[0]
+
+
 def saved_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str:
-    """Where the model trained on ``folder``'s history is saved; trains it once
-    per process when it is not saved yet."""
-    key = (workspace.shared_root(spark), folder, kind)
-    if key not in _saved:
+    """The current model for ``folder``; trained on its history when there is none yet."""
+    path = current_model_path(spark, folder, kind)
+    if path is None:
         path = workspace.fresh_folder(spark, f"models/{kind}")
         train, _ = models.split_train_test(labelled(read_loan_history(spark, folder)))
         models.save_model(models.train_classifier(train, kind), path)
-        _saved[key] = path
-    return _saved[key]
+        make_current(spark, folder, path, kind)
+    return path
 
 
 def train_forest_model_job(spark: SparkSession, folder: str) -> DataFrame:

@@ -14,12 +14,15 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from riskloom.operators.layout import spread
 from riskloom.schema import APPLICATION_FIELDS, APPLICATION_SCHEMA, DOUBLE_NUMERICS
 
 CORRUPT = "_corrupt_record"
-_PARSE_SCHEMA = T.StructType(list(APPLICATION_SCHEMA.fields) + [T.StructField(CORRUPT, T.StringType(), True)])
-_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, "allowNonNumericNumbers": "true"}
+TEXT_FIELDS = tuple(f.name for f in APPLICATION_SCHEMA.fields if isinstance(f.dataType, T.StringType))
+# Text fields are read as variants, which remember whether the JSON value was a string.
+_PARSE_SCHEMA = T.StructType([T.StructField(f.name, T.VariantType() if f.name in TEXT_FIELDS else f.dataType) for f in APPLICATION_SCHEMA.fields]
+                             + [T.StructField(CORRUPT, T.StringType(), True)])
+_JSON_OPTIONS = {"allowNonNumericNumbers": "true", "allowSingleQuotes": "false"}
+_PARSE_OPTIONS = {"mode": "PERMISSIVE", "columnNameOfCorruptRecord": CORRUPT, **_JSON_OPTIONS}
 
 # Reasons a message is rejected.
 EMPTY = "empty"
@@ -33,22 +36,30 @@ def _blank(body: Column) -> Column:
     return body.isNull() | F.regexp_like(body, F.lit(r"^\s*$"))
 
 
-def _one_object_shape(body: Column) -> Column:
-    """Starts with ``{`` and ends with ``}`` (JSON white space aside).
+def _one_object(body: Column) -> Column:
+    """Exactly one JSON object: the parser stops after the first value, so the
+    body is read as an array's content, which also shows what comes after."""
+    inside = F.from_json(F.concat(F.lit("["), body, F.lit("]")), T.ArrayType(T.MapType(T.StringType(), T.StringType())), _JSON_OPTIONS)
+    return F.coalesce(F.transform(inside, lambda x: x.isNotNull()) == F.array(F.lit(True)), F.lit(False))
 
-    The parser stops after the first value, so text after it is caught here.
-    """
-    return F.regexp_like(body, F.lit(r"^\s*\{[\s\S]*\}\s*$"))
+
+def _text_is_not_string(parsed: Column) -> Column:
+    """A text field given as a number, a boolean, an object or an array."""
+    cond = F.lit(False)
+    for c in TEXT_FIELDS:
+        cond = cond | ~F.coalesce(F.schema_of_variant(parsed[c]).isin("STRING", "VOID"), F.lit(True))
+    return cond
 
 
-def _string_in_double(parsed: Column, body: Column) -> Column:
-    """A double field given as a JSON string the parser accepted ("NaN", "Infinity")."""
+def _odd_double(parsed: Column, body: Column) -> Column:
+    """A double field that is neither a number nor a bare NaN, Infinity or
+    -Infinity, though the parser accepts it ("NaN" as a string, +INF)."""
     cond = F.lit(False)
     for c in DOUBLE_NUMERICS:
         v = parsed[c]
         special = F.isnan(v) | (v == float("inf")) | (v == float("-inf"))
-        quoted = F.regexp_like(body, F.lit(r'(?<!\\)"' + c + r'"\s*:\s*"'))
-        cond = cond | F.coalesce(special & quoted, F.lit(False))
+        plain = F.regexp_like(body, F.lit(r'(?<!\\)"' + c + r'"\s*:\s*(NaN|-?Infinity|-?[0-9])'))
+        cond = cond | F.coalesce(special & ~plain, F.lit(False))
     return cond
 
 
@@ -57,8 +68,9 @@ def corrupt_flag(parsed: Column, body: Column) -> Column:
         _blank(body)
         | parsed.isNull()
         | parsed[CORRUPT].isNotNull()
-        | ~_one_object_shape(body)
-        | _string_in_double(parsed, body)
+        | _text_is_not_string(parsed)
+        | _odd_double(parsed, body)
+        | ~_one_object(body)
     )
     return F.coalesce(corrupt, F.lit(True))
 
@@ -72,9 +84,11 @@ def with_parsed(messages: DataFrame, keep: tuple[str, ...]) -> DataFrame:
     filter of an indexer) cannot be pushed below them and repeat the work.
     """
     parsed = F.from_json(F.col("value"), _PARSE_SCHEMA, _PARSE_OPTIONS)
-    once = spread(messages).select(*keep, "value", F.inline(F.array(F.struct(parsed.alias("__p")))))
-    flag = corrupt_flag(F.col("__p"), F.col("value"))
-    return once.select(*keep, "value", "__p", F.inline(F.array(F.struct(flag.alias("corrupt")))))
+    once = messages.select(*keep, "value", F.inline(F.array(F.struct(parsed.alias("__raw")))))
+    raw = F.col("__raw")
+    typed = F.struct(*[(F.try_variant_get(raw[c], "$", "string") if c in TEXT_FIELDS else raw[c]).alias(c) for c in APPLICATION_FIELDS])
+    flag = corrupt_flag(raw, F.col("value"))
+    return once.select(*keep, "value", F.inline(F.array(F.struct(typed.alias("__p"), flag.alias("corrupt")))))
 
 
 def decode_messages(messages: DataFrame, keep: tuple[str, ...] = POSITION_COLUMNS) -> DataFrame:
@@ -93,10 +107,9 @@ def reason_column(corrupt: Column, body: Column) -> Column:
 
     The second, untyped parse only runs for corrupt rows.
     """
-    as_object = F.from_json(body, T.MapType(T.StringType(), T.StringType()), {"allowNonNumericNumbers": "true"})
     return (F.when(~corrupt, F.lit(None).cast("string"))
             .when(_blank(body), F.lit(EMPTY))
-            .when(as_object.isNull() | ~_one_object_shape(body), F.lit(MALFORMED))
+            .when(~_one_object(body), F.lit(MALFORMED))
             .otherwise(F.lit(TYPE)))
 
 

@@ -7,6 +7,7 @@ and filter pushdown reach the scan.
 
 from __future__ import annotations
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -18,6 +19,23 @@ def table_path(folder: str, name: str) -> str:
     return f"{folder.rstrip('/')}/{name}.parquet"
 
 
+def read_table(spark: SparkSession, path: str, schema: T.StructType | None = None) -> DataFrame | None:
+    """The Parquet table at ``path``, or None when nothing was written there yet."""
+    try:
+        reader = spark.read if schema is None else spark.read.schema(schema)
+        df = reader.parquet(path)
+        df.schema  # resolves the file listing
+        return df
+    except AnalysisException:
+        return None
+
+
+def stream_path(folder: str, name: str) -> str:
+    """The table as a streaming source. A file stream takes a folder or a
+    pattern, never the path of one file; this pattern matches only the table."""
+    return f"{folder.rstrip('/')}/{name}.parque[t]"
+
+
 def _conform(df: DataFrame, schema: T.StructType) -> DataFrame:
     return df.select(*[F.col(f"`{f.name}`").cast(f.dataType).alias(f.name) for f in schema.fields])
 

@@ -33,7 +33,7 @@ def start_landing(stream: DataFrame, landing: str, checkpoint: str, trigger: str
 
     def land(batch: DataFrame, batch_id: int) -> None:
         decoded = msg.decode_messages(batch).dropDuplicates(["seq"])
-        sinks.append_new_by_key(decoded, landing)
+        sinks.append_new_by_key(decoded, landing, keys=batch)
 
     return (stream.writeStream.foreachBatch(land).option("checkpointLocation", checkpoint)
             .trigger(**trigger_options(trigger)).start())

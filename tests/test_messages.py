@@ -38,8 +38,10 @@ def plain_decode(body):
             if isinstance(v, bool) or not isinstance(v, (int, float)):
                 return None, "type"
             out[f] = float(v)
+        elif isinstance(v, str):
+            out[f] = v
         else:
-            out[f] = v if isinstance(v, str) else json.dumps(v)
+            return None, "type"
     return out, None
 
 
