@@ -6,11 +6,11 @@ of each stays. Texts with the same set form one class and only its smallest id
 is compared.
 
 Candidates share a band of signature minima. Within a bucket every member is
-compared with one leader, never with every other member. Where a bucket still
-holds several components, its members go through an exact set-similarity join:
-two sets can only be similar enough if they share one of their rarest shingles,
-early enough in both, so a large cloud of half-similar texts costs few pairs
-and no link is lost.
+compared with one leader, never with every other member, and where several
+components remain, with a second one from their middle. What is still apart
+goes through an exact set-similarity join: two sets can only be similar enough
+if they share one of their rarest shingles, early enough in both. So a large
+cloud of half-similar texts costs few pairs, and no link is lost.
 """
 
 from __future__ import annotations
@@ -159,17 +159,35 @@ def find_components(docs: DataFrame, signed: DataFrame, params: NearDuplicatePar
     links = confirmed(pairs, sets_of(named, docs, params), params)
     groups = settle(connected_components(links, "a", "b"), "groups")
 
-    placed = others.select("id", "bucket").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
-        "component", F.coalesce("component", "id"))
-    mixed = placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high")).where("low != high")
-    open_ids = settle(placed.join(mixed, "bucket", "left_semi").select("id", "component").distinct(), "unsettled")
-    if open_ids.isEmpty():
+    unsettled = still_mixed(others, groups)
+    if unsettled.isEmpty():
         return groups
-    sets = sets_of(open_ids, docs, params)
-    more = confirmed(rare_shingle_pairs(open_ids, sets, params), sets, params)
+    sets = sets_of(unsettled.select("id").distinct(), docs, params)
+    # A second leader, from the middle of what is left: its shingles are the most widely held.
+    each = sets.select("id", F.explode("shingles").alias("shingle"))
+    held = settle(each.groupBy("shingle").agg(F.count(F.lit(1)).alias("holders")), "holders")
+    central = settle(each.join(held, "shingle").groupBy("id").agg(F.avg("holders").alias("middle")), "middles")
+    members = settle(unsettled.join(central, "id"), "led-again")
+    second = settle(members.groupBy("bucket").agg(F.max(F.struct("middle", "id", "component")).alias("one")).select(
+        "bucket", F.col("one.id").alias("a"), F.col("one.component").alias("own")), "second-leaders")
+    tried = members.join(second, "bucket").where("component != own").select("a", F.col("id").alias("b")).distinct()
+    links = settle(links.unionByName(confirmed(tried, sets, params)), "links")
+    groups = settle(connected_components(links, "a", "b"), "groups")
+
+    rest = still_mixed(unsettled, groups).select("id", "component").distinct()
+    more = confirmed(rare_shingle_pairs(rest, sets.join(rest.select("id"), "id", "left_semi"), params), sets, params)
     return groups if more.isEmpty() else connected_components(links.unionByName(more), "a", "b")
 
 
+def still_mixed(members: DataFrame, groups: DataFrame) -> DataFrame:
+    """(id, bucket, component) of the members of buckets that hold several components."""
+    placed = settle(members.select("id", "bucket").join(groups.withColumnRenamed("node", "id"), "id", "left").withColumn(
+        "component", F.coalesce("component", "id")), "placed")
+    mixed = settle(placed.groupBy("bucket").agg(F.min("component").alias("low"), F.max("component").alias("high"))
+                   .where("low != high").select("bucket"), "mixed")
+    return settle(placed.join(mixed, "bucket", "left_semi"), "unsettled")
+
+
 def near_duplicates(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text",
                     params: NearDuplicateParams = NearDuplicateParams()) -> DataFrame:
     """One row per document: its id, ``n_shingles``, ``component_id`` and ``kept``.

@@ -14,5 +14,5 @@ def settle(df: DataFrame, purpose: str) -> DataFrame:
     and gives the planner the measured size of the table for its join choices.
     """
     path = workspace.fresh_folder(df.sparkSession, f"corpus/{purpose}")
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return df.sparkSession.read.schema(df.schema).parquet(path)
