@@ -140,7 +140,9 @@ def packed(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", sour
                     pieces = []
             yield _pieces(pieces)
 
-    placed = tokens.select("row", "id", "ids").join(stream_places(tokens.select("row", "source", "n"), params), "row")
+    # One place per document: the table grows with the corpus, so it is never broadcast.
+    places = stream_places(tokens.select("row", "source", "n"), params).hint("merge")
+    placed = tokens.select("row", "id", "ids").join(places, "row")
     return placed.select("id", "place", "ids").mapInArrow(cut, PIECE).withColumnRenamed("doc_id", id_col)
 
 
