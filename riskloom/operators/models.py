@@ -55,6 +55,12 @@ def split_train_test(df: DataFrame, key: str = "seq", seed: int = SEED,
     return df.where(part == "train"), df.where(part == "test")
 
 
+def in_fold(key: Column, folds: int, fold: int, seed: int = SEED) -> Column:
+    """True for the keys of one of ``folds`` parts of about equal size, a
+    function of key and seed that is independent of :func:`split_part`."""
+    return F.pmod(F.xxhash64(F.lit("fold"), F.lit(seed), key), F.lit(folds)) == fold
+
+
 # ---------------------------------------------------------------- training
 
 
@@ -175,3 +181,17 @@ def auc(scored: DataFrame, label: str = "Default", score_col: str = "probability
                                        numBins=0)
     return float(ev.evaluate(scored.select(F.col(score_col).cast("double").alias(score_col),
                                            F.col(label).cast("double").alias("__label"))))
+
+
+def without_field(model: PipelineModel, df: DataFrame, column: str, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
+    """``df`` with one value of ``column`` everywhere, so it tells the model nothing:
+    the commonest training level of a categorical, the saved fill of a numeric."""
+    if column in spec.numerics:  # the model fills a null itself
+        return df.withColumn(column, F.lit(None).cast(df.schema[column].dataType))
+    names = (column, pp.working_name(column, "filled"))
+    for stage in model.stages:
+        if isinstance(stage, StringIndexerModel):
+            for name, levels in zip(stage.getInputCols(), stage.labelsArray):
+                if name in names:
+                    return df.withColumn(column, F.lit(levels[0]))
+    raise ValueError(f"the model does not use {column!r}")

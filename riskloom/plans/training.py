@@ -13,18 +13,22 @@ import hashlib
 import time
 import uuid
 
+from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.operators import models
 from riskloom.operators.models import BOOSTED, FOREST
-from riskloom.schema import APPLICATION_FIELDS
+from riskloom.schema import APPLICATION_FIELDS, DEFAULT_SPEC
 from riskloom.sources import prediction_store as store
 from riskloom.sources.tables import read_loan_history, read_prediction_log_table, read_table
 
 SCORED_COLUMNS = ("seq", "Default", "probability", "prediction")
 
+DEPTHS = (4, 7, 10)
+FOLDS = 3
+
 _REGISTRY = "model string, published timestamp"
 
 
@@ -110,6 +114,66 @@ def holdout_confusion_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return scored.groupBy("Default", "prediction").agg(F.count(F.lit(1)).alias("count"))
 
 
+def field_importance(model: PipelineModel, test: DataFrame) -> list[tuple[str, float, float, float, int]]:
+    """(column, auc, auc_without, loss, importance_rank) per model field: how much
+    the ranking of ``test`` suffers when the field has one value everywhere.
+
+    All scores cover the rows that the model can score with their own values.
+    """
+    rows = test.where(models.scoreable(model)).persist()
+    try:
+        auc = models.auc(models.score(model, rows, ["Default"]))
+        without = {c: models.auc(models.score(model, models.without_field(model, rows, c), ["Default"]))
+                   for c in (*DEFAULT_SPEC.categoricals, *DEFAULT_SPEC.numerics)}
+    finally:
+        rows.unpersist()
+    ordered = sorted(without, key=lambda c: (without[c] - auc, c))
+    return [(c, auc, without[c], auc - without[c], rank) for rank, c in enumerate(ordered, 1)]
+
+
+def rank_field_importance_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Which application fields drive the forest's hold-out quality, without retraining."""
+    path = workspace.fresh_folder(spark, f"models/{FOREST}")
+    train, test = models.split_train_test(labelled(read_loan_history(spark, folder)))
+    model = models.train_classifier(train, FOREST)
+    models.save_model(model, path)
+    make_current(spark, folder, path)
+    return spark.createDataFrame(field_importance(model, test),
+                                 "column string, auc double, auc_without double, loss double, importance_rank int")
+
+
+def cross_validated_auc(train: DataFrame, params: dict, folds: int = FOLDS) -> float:
+    """Mean AUC of a forest fitted on all folds but one and measured on that one."""
+    scores = []
+    for fold in range(folds):
+        held = models.in_fold(F.col("seq"), folds, fold)
+        model = models.train_classifier(train.where(~held), FOREST, params=params)
+        scores.append(models.auc(models.score(model, train.where(held), ["Default"])))
+    return sum(scores) / folds
+
+
+def tune_forest_depth(history: DataFrame, path: str, depths: tuple[int, ...] = DEPTHS,
+                      params: dict | None = None) -> list[tuple[int, float, bool, float | None]]:
+    """(depth, auc, chosen, test_auc) per candidate; the chosen model is saved to ``path``.
+
+    The depth is chosen on the training part alone, ties going to the smaller
+    one; only the chosen model, fitted on the whole part, meets the test rows.
+    ``params`` overrides the forest's other settings.
+    """
+    train, test = models.split_train_test(labelled(history))
+    means = {d: cross_validated_auc(train, {**(params or {}), "maxDepth": d}) for d in sorted(depths)}
+    best = max(means, key=means.get)
+    model = models.train_classifier(train, FOREST, params={**(params or {}), "maxDepth": best})
+    models.save_model(model, path)
+    test_auc = models.auc(models.score(model, test, ["Default"]))
+    return [(d, auc, d == best, test_auc if d == best else None) for d, auc in means.items()]
+
+
+def tune_forest_depth_job(spark: SparkSession, folder: str) -> DataFrame:
+    rows = tune_forest_depth(read_loan_history(spark, folder), workspace.fresh_folder(spark, "models/tuned"))
+    return spark.createDataFrame(rows, "depth int, auc double, chosen boolean, test_auc double")
+
+
 def persist_reload_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save twice with overwrite, load back, and score the whole history
     with both models side by side (no join: the second model scores the first

@@ -131,6 +131,41 @@ def test_confusion_counts_cover_the_holdout(spark, small):
     assert {(r.Default, r.prediction) for r in counts} <= {(0, 0), (0, 1), (1, 0), (1, 1)}
 
 
+def test_fields_of_the_rule_rank_first(spark):
+    # Invented applications, some without a purpose: only the unemployed without a co-signer default.
+    recs = [(i, _synthetic(i, 1 if i % 3 == 0 and i % 2 == 0 else 0) | ({"LoanPurpose": None} if i % 7 == 0 else {}))
+            for i in range(600)]
+    rows = _rows(spark, recs + [(900, _synthetic(0, 1) | {"Education": None})])
+    model = models.train_classifier(rows, models.FOREST, params={"numTrees": 10, "maxDepth": 5})
+    ranked = tr.field_importance(model, rows)
+    scored = models.score(model, rows, ["Default"]).collect()
+    hits = [r.probability for r in scored if r.Default == 1]
+    others = [r.probability for r in scored if r.Default == 0]
+    plain = sum((h > o) + (h == o) / 2 for h in hits for o in others) / (len(hits) * len(others))
+    assert [r[4] for r in ranked] == list(range(1, 17)) and len({r[0] for r in ranked}) == 16
+    assert all(auc == pytest.approx(plain) and loss == auc - without for _, auc, without, loss, _ in ranked)
+    assert ranked[0][0] == "EmploymentType" and ranked[0][3] > 0.05
+
+
+def test_depth_is_chosen_without_the_test_part(spark, small):
+    from riskloom import workspace
+    from riskloom.sources.tables import read_loan_history
+
+    history = read_loan_history(spark, small)
+    few = {"numTrees": 5}
+    path = workspace.fresh_folder(spark, "tuned")
+    rows = tr.tune_forest_depth(history, path, depths=(5, 2), params=few)
+    assert [r[0] for r in rows] == [2, 5] and sum(r[2] for r in rows) == 1
+    best = max(rows, key=lambda r: r[1])
+    assert best[2] and all((r[3] is None) != r[2] for r in rows)
+    _, test = models.split_train_test(tr.labelled(history))
+    assert models.auc(models.score(models.load_model(path), test, ["Default"])) == pytest.approx(best[3])
+    flipped = history.withColumn("Default", F.when(models.split_part(F.col("seq")) == "test", 1 - F.col("Default"))
+                                 .otherwise(F.col("Default")))
+    again = tr.tune_forest_depth(flipped, workspace.fresh_folder(spark, "tuned"), depths=(5, 2), params=few)
+    assert [r[:3] for r in again] == [r[:3] for r in rows]
+
+
 RULE = "CASE WHEN EmploymentType = 'Unemployed' AND HasCoSigner = 'No' THEN 1 ELSE 0 END"
 
 
