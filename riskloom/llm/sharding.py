@@ -1,61 +1,84 @@
 """Shards of equal size that keep linked documents together.
 
-Documents with equal texts are linked. Balanced label propagation starts from
-shards given by a hash and moves each community of linked documents, round by
-round, to the shard where most of its members are, as far as that shard's quota
-has room. A community larger than a quota is split into parts first. At the end
-whatever exceeds a quota leaves its shard, and unlinked documents fill every
-shard up, so row counts differ by one at most.
+Documents with equal texts are linked and form a community. Large communities
+are placed first, one by one; one that no shard has room for fills as few shards
+as it can. Balanced label propagation places the small ones: their documents
+start in shards given by a hash, and each community moves to the shard where
+most of its documents are, as far as the quota has room. Those refused try their
+other shards and then any shard with room, until none has. Unlinked documents
+fill every shard up, so row counts differ by one at most.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from riskloom.llm.running import TASK_BITS, running_start
 from riskloom.llm.tables import settle
 
-UNIT = 1 << 30
 LARGE = 64  # a community is large from this part of a quota on
 
 
-def propagate(members: DataFrame, quotas: list[int], rounds: int = 8) -> DataFrame:
-    """(row, shard) for members (row, community): communities gathered under the quotas.
+def fill(communities: list[tuple[int, int]], room: list[int]) -> list[tuple[int, int, int, int]]:
+    """(community, low, high, shard): where rows ``low`` to ``high`` of each (size, community) go; lowers ``room``.
+
+    A community goes to the fullest shard that has room for all of it, or fills the emptiest shards.
+    """
+    pieces = []
+    for size, community in sorted(communities, reverse=True):
+        low = 0
+        while low < size:
+            fitting = [s for s, r in enumerate(room) if r >= size - low]
+            shard = min(fitting, key=lambda s: room[s]) if fitting else max(range(len(room)), key=lambda s: room[s])
+            high = min(size, low + room[shard])
+            pieces.append((community, low, high, shard))
+            room[shard] -= high - low
+            low = high
+    return pieces
+
+
+def propagate(members: DataFrame, quotas: list[int]) -> DataFrame:
+    """(row, shard) for members (row, task, community, size): communities gathered under the quotas.
 
-    Each round joins every member with the counts of its neighbours' shards. The
-    large communities, of which the quotas leave room for ``LARGE`` per shard at
-    most, are placed one by one. For the small ones, a shard that more members
-    want than it has room for takes in communities by hash, up to the share that fits.
+    Only rows that are placed count against a quota. The quotas leave room for
+    ``LARGE`` large communities per shard at most. In each round a shard takes in
+    the small communities that want it, in order, up to its room; members of
+    communities that fit into no shard any more are left out.
     """
-    shards = len(quotas)
-    state = settle(members.withColumn("shard", F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")), "labels")
-    for turn in range(rounds):
-        counts = settle(state.groupBy("community", "shard").agg(F.count(F.lit(1)).alias("n")), "label-counts")
-        wanted = counts.groupBy("community").agg(F.max(F.struct("n", -F.col("shard"))).alias("best"), F.sum("n").alias("size")).select(
-            "community", (-F.col("best.col2")).alias("target"), "size", (F.col("size") - F.col("best.n")).alias("moving")).where("moving > 0")
-        room = [max(0, q) for q in quotas]
-        for r in counts.groupBy("shard").agg(F.sum("n").alias("n")).collect():
-            room[r["shard"]] -= r["n"]
-        large = F.col("size") * LARGE > max(quotas)
-        placed = []
-        for r in sorted(wanted.where(large).collect(), key=lambda r: (-r["size"], r["community"])):
-            target = r["target"] if room[r["target"]] >= r["moving"] else max(range(shards), key=lambda s: (room[s], -s))
-            need = r["moving"] if target == r["target"] else r["size"]
-            if room[target] >= need:
-                room[target] -= need
-                placed.append((r["community"], target))
-        small = wanted.where(~large)
-        demand = {r["target"]: r["n"] for r in small.groupBy("target").agg(F.sum("moving").alias("n")).collect()}
-        if not placed and not demand:
-            break
-        share = [int(UNIT * min(1.0, max(0, room[s]) / max(1, demand.get(s, 0)))) for s in range(shards)]
-        accepted = settle(small.where(F.pmod(F.xxhash64("community", F.lit(turn)), F.lit(UNIT)) < F.array(*map(F.lit, share))[F.col("target")])
-                          .select("community", "target").unionByName(
-            members.sparkSession.createDataFrame(placed, "community bigint, target int")), "moves")
-        state = settle(state.join(accepted, "community", "left").select(
-            "row", "community", F.coalesce("target", "shard").alias("shard")), "labels")
-    return state.select("row", "shard")
+    shards, room = len(quotas), list(quotas)
+    large = F.col("size") * LARGE > max(quotas)
+    sizes = members.where(large).select("size", "community").distinct().collect()
+    pieces = settle(members.sparkSession.createDataFrame(fill([tuple(r) for r in sizes], room), "piece bigint, low bigint, high bigint, shard int"), "pieces")
+    numbered = running_start(members.where(large).withColumn("n", F.lit(1)), ["community"], "task", ["row"], "turn")
+    placed = numbered.join(pieces, (F.col("community") == F.col("piece")) & (F.col("turn") >= F.col("low")) & (F.col("turn") < F.col("high"))).select(
+        "row", "shard")
+
+    small = members.where(~large)
+    label = F.pmod(F.xxhash64("row"), F.lit(shards)).cast("int")
+    counts = small.groupBy("community", "size", label.alias("label")).agg(F.count(F.lit(1)).alias("n"))
+    votes = F.sort_array(F.collect_list(F.struct("n", F.xxhash64("community", "label").alias("tie"), "label")), asc=False)
+    waiting = settle(counts.groupBy("community", "size").agg(votes["label"].alias("labels")).withColumn(
+        "number", F.monotonically_increasing_id()), "communities")
+    moves = []
+    while True:
+        free = F.array(*map(F.lit, room))
+        own, others = (F.filter(c, lambda s: F.get(free, s) >= F.col("size")) for c in (F.col("labels"), F.sequence(F.lit(0), F.lit(shards - 1))))
+        other = F.get(others, F.pmod(F.xxhash64("community", F.lit(len(moves))), F.greatest(F.size(others), F.lit(1))).cast("int"))
+        trying = waiting.withColumn("target", F.coalesce(F.get(own, F.lit(0)), other)).where("target is not null")
+        queued = running_start(trying.withColumn("task", F.shiftright("number", TASK_BITS)).withColumn("n", F.col("size")),
+                               ["target"], "task", ["number"], "before")
+        tried = settle(queued.withColumn("taken", F.col("before") + F.col("size") <= F.get(free, F.col("target"))).select(
+            *waiting.columns, "target", "taken"), "moves")
+        taken = tried.where("taken").groupBy("target").agg(F.sum("size").alias("n")).collect()
+        moves.append(tried.where("taken").select("community", F.col("target").alias("shard")))
+        if not taken:
+            return placed.unionByName(small.join(reduce(DataFrame.unionByName, moves), "community").select("row", "shard"))
+        for r in taken:
+            room[r["target"]] -= r["n"]
+        waiting = tried.where("not taken").select(waiting.columns)
 
 
 def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "text", shards: int = 40) -> DataFrame:
@@ -73,13 +96,11 @@ def balanced_shards(docs: DataFrame, id_col: str = "doc_id", text_col: str = "te
     count = nodes.count()
     quotas = [count // shards + (s < count % shards) for s in range(shards)]
     groups = settle(nodes.where("text_key is not null").groupBy("text_key").agg(F.count(F.lit(1)).alias("n")).where("n > 1"), "linked-texts")
-    parts = F.ceil(F.col("n") / max(1, quotas[-1] * 3 // 4)).cast("bigint")
-    members = nodes.join(groups, "text_key").select(
-        "row", F.xxhash64("text_key", F.pmod(F.xxhash64("row"), parts)).alias("community"))
     task = F.shiftright("row", TASK_BITS)
-    numbered = running_start(propagate(members, quotas).withColumn("task", task).withColumn("n", F.lit(1)), ["shard"], "task", ["row"], "slot")
-    quota = F.array(*map(F.lit, quotas))
-    stay = settle(numbered.where(F.col("slot") < quota[F.col("shard")]).select("row", "shard", "slot"), "kept-labels")
+    members = settle(nodes.join(groups, "text_key").select(
+        "row", task.alias("task"), F.xxhash64("text_key").alias("community"), F.col("n").alias("size")), "members")
+    placed = propagate(members, quotas).withColumn("task", F.shiftright("row", TASK_BITS)).withColumn("n", F.lit(1))
+    stay = settle(running_start(placed, ["shard"], "task", ["row"], "slot").select("row", "shard", "slot"), "kept-labels")
 
     held = {r["shard"]: r["count"] for r in stay.groupBy("shard").count().collect()}
     free = nodes.select("row", task.alias("task"), F.lit(1).alias("n"), F.lit(0).alias("all")).join(stay, "row", "left_anti")

@@ -175,6 +175,19 @@ def test_shards_are_even_and_keep_copies_together(spark):
     assert sum(len(places[texts[k]]) > 1 for k in range(1000, 1060, 3)) <= 2 and len(places["hot"]) <= 22
 
 
+@pytest.mark.parametrize("hot, pairs, free", [(1334, 300, 2066), (1334, 1333, 0), (0, 2000, 0), (4000, 0, 0)])
+def test_shards_gather_large_groups_and_full_tables(spark, hot, pairs, free):
+    """A group of a third of all rows fills 14 of 40 shards of 100 rows, and pairs stay together though no shard has room to spare."""
+    texts = ["hot"] * hot + [f"pair {k // 2}" for k in range(2 * pairs)] + [f"free {k}" for k in range(free)]
+    rows = sharding.balanced_shards(frame(spark, dict(enumerate(texts)))).collect()
+    places, sizes = defaultdict(set), Counter(r.shard for r in rows)
+    for r in rows:
+        places[texts[r.doc_id]].add(r.shard)
+    assert set(sizes.values()) == {100} and len(sizes) == 40 and len({(r.shard, r.slot) for r in rows}) == 4000
+    assert len(places["hot"]) == -(-hot // 100)
+    assert sum(len(places[f"pair {k}"]) > 1 for k in range(pairs)) <= 20  # shards with an odd number of rows left
+
+
 def test_likelihood_counts_and_gain(spark, odd_texts):
     make = lambda k: " ".join(random.Random(k).choices(WORDS[:60] if k % 2 else WORDS[60:], k=40))
     texts = odd_texts | {k: make(k) for k in range(100, 400)}
