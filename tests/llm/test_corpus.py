@@ -248,6 +248,13 @@ def test_repeated_passages(spark, odd_texts):
     assert (found[18, 15].start, found[18, 15].words) == (33, 60) and found[18, 15].identity == pytest.approx(59 / 60)
 
 
+def test_every_copy_of_a_passage_is_found(spark):
+    passage = prose(50, 70)
+    texts = {1: f"{prose(51, 40)} {passage}", 2: f"{passage} {prose(52, 30)} {passage} {passage}"}
+    got = passages.repeated_passages(frame(spark, texts)).collect()
+    assert {(r.doc_id, r.start, r.words, r.match_id, r.match_start) for r in got} == {(2, at, 70, 1, 40) for at in (0, 100, 170)}
+
+
 def test_empty_tables(spark):
     none = frame(spark, {1: "x"}).where("doc_id = 0")
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
