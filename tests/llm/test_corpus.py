@@ -248,6 +248,20 @@ def test_repeated_passages(spark, odd_texts):
     assert (found[18, 15].start, found[18, 15].words) == (33, 60) and found[18, 15].identity == pytest.approx(59 / 60)
 
 
+def test_passages_with_scattered_changes_are_found(spark):
+    """Made-up pairs of documents share 60 or 100 words, of which 5 to 19 percent are changed."""
+    rng, texts, cases = random.Random(3), {}, [(size, share) for size in (60, 100) for share in (5, 10, 15, 19)] * 25
+    for k, (size, share) in enumerate(cases):
+        passage = prose(1000 + k, size).split()
+        texts[2 * k] = f"{prose(20_000 + k, 50)} {' '.join(passage)} {prose(30_000 + k, 50)}"
+        for at in rng.sample(range(2, size - 2), size * share // 100):
+            passage[at] = f"new{k}x{at}"
+        texts[2 * k + 1] = f"{prose(40_000 + k, 30)} {' '.join(passage)} {prose(50_000 + k, 70)}"
+    found = {(r.doc_id, r.match_id) for r in passages.repeated_passages(frame(spark, texts)).collect()}
+    missed = Counter(case for k, case in enumerate(cases) if (2 * k + 1, 2 * k) not in found)
+    assert sum(missed.values()) <= 6, missed
+
+
 def test_every_copy_of_a_passage_is_found(spark):
     passage = prose(50, 70)
     texts = {1: f"{prose(51, 40)} {passage}", 2: f"{passage} {prose(52, 30)} {passage} {passage}"}
