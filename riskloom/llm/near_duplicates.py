@@ -216,6 +216,10 @@ def near_duplicates_job(spark, folder: str) -> DataFrame:
 
 
 def keep_one_of_each(spark, docs: DataFrame, folder: str) -> DataFrame:
-    """The documents without near-duplicates: one of each component stays."""
-    dropped = settle(near_duplicates(docs).where("not kept").select("doc_id").distinct(), "near-duplicates")
+    """The documents without near-duplicates of 80 percent or more: one of each component stays.
+
+    With 29 bands of 5 rows a pair at 80 percent shares no band once in 100,000 cases.
+    """
+    params = NearDuplicateParams(similarity=80, bands=29, rows=5)
+    dropped = settle(near_duplicates(docs, params=params).where("not kept").select("doc_id").distinct(), "near-duplicates")
     return docs.join(dropped, "doc_id", "left_anti").select(docs.columns)

@@ -99,6 +99,13 @@ def test_near_duplicates(spark, odd_texts):
     assert {r.doc_id: (r.n_shingles, r.component_id, r.kept) for r in got} == {k: (len(held[k]), want[k], want[k] == k) for k in held}
 
 
+def test_documents_of_80_percent_similarity_are_dropped(spark):
+    base = prose(60, 120).split()
+    texts = {1: " ".join(base), 2: " ".join("new" if k in (40, 80) else w for k, w in enumerate(base)), 3: prose(61, 120)}
+    assert 0.8 < len(sets(texts[1]) & sets(texts[2])) / len(sets(texts[1]) | sets(texts[2])) < 0.85
+    assert {r.doc_id for r in near_duplicates.keep_one_of_each(spark, frame(spark, texts), "").collect()} == {1, 3}
+
+
 def test_components_of_random_graphs(spark):
     rng = random.Random(5)
     links = [(rng.randrange(300), rng.randrange(300)) for _ in range(220)] + [(0, k) for k in range(400, 460)] + [(7, 7)]
