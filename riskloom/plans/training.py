@@ -9,13 +9,13 @@ part never informs any fitted value.
 from __future__ import annotations
 
 import datetime
-import hashlib
 import time
 import uuid
 
 from pyspark.ml import PipelineModel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from riskloom import workspace
 from riskloom.operators import models
@@ -29,7 +29,8 @@ SCORED_COLUMNS = ("seq", "Default", "probability", "prediction")
 DEPTHS = (4, 7, 10)
 FOLDS = 3
 
-_REGISTRY = "model string, published timestamp"
+_REGISTRY = T.StructType([T.StructField("model", T.StringType()), T.StructField("published", T.TimestampType()),
+                          T.StructField("history", T.StringType())])
 
 
 def labelled(df: DataFrame) -> DataFrame:
@@ -44,16 +45,18 @@ def train_and_score_holdout(history: DataFrame, kind: str, path: str) -> DataFra
     return models.score(model, test, ["seq", "Default"]).select(*SCORED_COLUMNS)
 
 
-def _train_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
-    path = workspace.fresh_folder(spark, f"models/{kind}")
-    out = train_and_score_holdout(read_loan_history(spark, folder), kind, path)
-    make_current(spark, folder, path, kind)
-    return out
+def _registry(spark: SparkSession, folder: str, kind: str, purpose: str) -> str:
+    return workspace.lasting_folder(spark, folder, f"{purpose}/{kind}")
 
 
-def _registry(spark: SparkSession, folder: str, kind: str) -> str:
-    name = hashlib.sha256(folder.rstrip("/").encode()).hexdigest()[:16]
-    return f"{workspace.shared_root(spark)}/riskloom/current-models/{kind}-{name}"
+def _record(spark: SparkSession, registry: str, path: str, history: str | None = None) -> None:
+    now = datetime.datetime.now(datetime.timezone.utc)
+    spark.createDataFrame([(path, now, history)], _REGISTRY).coalesce(1).write.mode("append").parquet(registry)
+
+
+def _records(spark: SparkSession, registry: str) -> DataFrame:
+    rows = read_table(spark, registry, _REGISTRY)
+    return spark.createDataFrame([], _REGISTRY) if rows is None else rows
 
 
 def make_current(spark: SparkSession, folder: str, path: str, kind: str = FOREST) -> None:
@@ -61,28 +64,66 @@ def make_current(spark: SparkSession, folder: str, path: str, kind: str = FOREST
     ``folder``'s applications uses from now on, in every process.
 
     Records are only added, so a failed run leaves the earlier model current.
+    Only training and rollout do this; measuring a model never changes the one in use.
     """
-    now = datetime.datetime.now(datetime.timezone.utc)
-    spark.createDataFrame([(path, now)], _REGISTRY).coalesce(1).write.mode("append").parquet(_registry(spark, folder, kind))
+    _record(spark, _registry(spark, folder, kind, "current-models"), path)
 
 
 def current_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str | None:
     """The location recorded last by :func:`make_current`, or None."""
-    records = read_table(spark, _registry(spark, folder, kind))
-    return None if records is None else records.agg(F.max_by("model", "published")).first()[0]
+    return _records(spark, _registry(spark, folder, kind, "current-models")).agg(F.max_by("model", "published")).first()[0]
 
 
-def saved_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str:
-    """The current model for ``folder``; trained on its history when there is none yet."""
-    path = current_model_path(spark, folder, kind)
+def fingerprint(history: DataFrame) -> str:
+    """Changes with any change of the rows, and with nothing else: one aggregation."""
+    row = F.xxhash64(*history.columns)
+    n, mixed, total = history.agg(F.count(F.lit(1)), F.bit_xor(row), F.sum(F.pmod(row, F.lit(1 << 31)))).first()
+    return f"{n}:{mixed}:{total}"
+
+
+def history_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str:
+    """A saved model trained on the training part of exactly the present loan history.
+
+    One saved earlier is used again as long as the history has not changed.
+    """
+    history = read_loan_history(spark, folder)
+    state = fingerprint(history)
+    registry = _registry(spark, folder, kind, "history-models")
+    path = _records(spark, registry).where(F.col("history") == state).agg(F.max_by("model", "published")).first()[0]
     if path is None:
         path = workspace.fresh_folder(spark, f"models/{kind}")
-        train, _ = models.split_train_test(labelled(read_loan_history(spark, folder)))
+        train, _ = models.split_train_test(labelled(history))
         models.save_model(models.train_classifier(train, kind), path)
+        _record(spark, registry, path, state)
+    return path
+
+
+def saved_model_path(spark: SparkSession, folder: str, kind: str = FOREST) -> str:
+    """The current model for ``folder``; the one of its history when none was made current yet."""
+    path = current_model_path(spark, folder, kind)
+    if path is None:
+        path = history_model_path(spark, folder, kind)
         make_current(spark, folder, path, kind)
     return path
 
 
+def _train_job(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """Train anew, score the test part, and make the new model current."""
+    path = workspace.fresh_folder(spark, f"models/{kind}")
+    history = read_loan_history(spark, folder)
+    out = train_and_score_holdout(history, kind, path)
+    _record(spark, _registry(spark, folder, kind, "history-models"), path, fingerprint(history))
+    make_current(spark, folder, path, kind)
+    return out
+
+
+def score_holdout(spark: SparkSession, folder: str, kind: str) -> DataFrame:
+    """The test part of the history, scored by the model of its training part; the current model stays."""
+    model = models.load_model(history_model_path(spark, folder, kind))
+    _, test = models.split_train_test(labelled(read_loan_history(spark, folder)))
+    return models.score(model, test, ["seq", "Default"]).select(*SCORED_COLUMNS)
+
+
 def train_forest_model_job(spark: SparkSession, folder: str) -> DataFrame:
     return _train_job(spark, folder, FOREST)
 
@@ -99,7 +140,7 @@ def split_train_test_job(spark: SparkSession, folder: str) -> DataFrame:
 def evaluate_holdout_auc_job(spark: SparkSession, folder: str) -> DataFrame:
     rows = []
     for kind in (FOREST, BOOSTED):
-        scored = _train_job(spark, folder, kind).persist()
+        scored = score_holdout(spark, folder, kind).persist()
         counts = scored.agg(F.count(F.lit(1)).alias("n"), F.count(F.when(F.col("Default") == 1, 1)).alias("d")).first()
         rows.append((kind, int(counts["n"]), int(counts["d"]), models.auc(scored)))
         scored.unpersist()
@@ -110,7 +151,7 @@ def holdout_confusion_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     """How the forest's hold-out predictions meet the observed outcome: one row
     per (Default, prediction) pair with its count, so the share of defaults the
     model flags at its 0.5 threshold is visible next to its ranking quality."""
-    scored = _train_job(spark, folder, FOREST)
+    scored = score_holdout(spark, folder, FOREST)
     return scored.groupBy("Default", "prediction").agg(F.count(F.lit(1)).alias("count"))
 
 
@@ -132,12 +173,9 @@ def field_importance(model: PipelineModel, test: DataFrame) -> list[tuple[str, f
 
 
 def rank_field_importance_job(spark: SparkSession, folder: str) -> DataFrame:
-    """Which application fields drive the forest's hold-out quality, without retraining."""
-    path = workspace.fresh_folder(spark, f"models/{FOREST}")
-    train, test = models.split_train_test(labelled(read_loan_history(spark, folder)))
-    model = models.train_classifier(train, FOREST)
-    models.save_model(model, path)
-    make_current(spark, folder, path)
+    """Which application fields drive the forest's hold-out quality, without retraining per field."""
+    model = models.load_model(history_model_path(spark, folder))
+    _, test = models.split_train_test(labelled(read_loan_history(spark, folder)))
     return spark.createDataFrame(field_importance(model, test),
                                  "column string, auc double, auc_without double, loss double, importance_rank int")
 

@@ -3,11 +3,14 @@
 Jobs that write files (models, CSV exports, stream checkpoints, landing tables)
 put them under the cluster's shared folder, the one named by
 ``spark.checkpoint.dir``. Every call gets a fresh, uniquely named subfolder so
-concurrent or repeated runs never collide and nothing has to be deleted.
+concurrent or repeated runs never collide and nothing has to be deleted. What
+later runs must find again, such as the record of the model in use, lies in a
+lasting folder named after the tables it belongs to.
 """
 
 from __future__ import annotations
 
+import hashlib
 import uuid
 
 from pyspark.sql import SparkSession
@@ -31,6 +34,12 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/riskloom/{purpose}/{uuid.uuid4().hex}"
 
 
+def lasting_folder(spark: SparkSession, tables: str, purpose: str) -> str:
+    """The path that every run over the folder ``tables`` shares for ``purpose``."""
+    name = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
+    return f"{shared_root(spark)}/riskloom/{purpose}/{name}"
+
+
 def ensure_checkpoint_dir(spark: SparkSession) -> str:
     """Make ``SparkContext.checkpoint`` use the shared root, then return it."""
     root = shared_root(spark)

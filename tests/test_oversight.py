@@ -9,6 +9,7 @@ from collections import Counter, defaultdict
 from pathlib import Path
 
 import pytest
+from pyspark.sql import functions as F
 
 from riskloom import workspace
 from riskloom.operators import models
@@ -90,19 +91,47 @@ def test_categories_are_filtered_by_the_levels_of_the_history(spark, small):
     assert "Join" not in job._jdf.queryExecution().executedPlan().toString()
 
 
-def test_rollout_makes_the_new_model_current(spark, small):
+def test_rollout_makes_the_new_model_current_and_measuring_leaves_it(spark, small):
     before = training.saved_model_path(spark, small)
-    out = oversight.weekly_model_rollout_job(spark, small)
+    store = workspace.fresh_folder(spark, "rollout-log")
+    scored, out = oversight.roll_out_model(spark, small, store)
     current = training.current_model_path(spark, small)
     assert current != before
     log = {r.seq for r in read_prediction_log_table(spark, small).select("seq").collect()}
-    rows = out.collect()
-    assert rows and len({r.seq for r in rows}) == len(rows) and not {r.seq for r in rows} & log
+    rows = {r.seq: r for r in out.collect()}
+    assert rows and len(rows) == out.count() == scored and not set(rows) & log
     again = {r.seq: r.prediction for r in scoring.attach_prediction_job(spark, small).collect()}
-    assert all(again[r.seq] == r.prediction for r in rows)
+    assert all(again[seq] == r.prediction for seq, r in rows.items())
+
+    for measure in (training.evaluate_holdout_auc_job, training.holdout_confusion_counts_job, training.rank_field_importance_job,
+                    scoring.latest_applications_risk_summary_job):
+        measure(spark, small).collect()
+    assert training.current_model_path(spark, small) == current
+
+    scored, out = oversight.roll_out_model(spark, small, store)  # the next week, without new messages
+    assert scored == 0 and {r.seq: r for r in out.collect()} == rows
     training.make_current(spark, small, before)
 
 
+def test_latest_summary_follows_the_history_not_the_current_model(spark, small):
+    history = read_loan_history(spark, small).where("Default IS NOT NULL")
+    model = models.train_classifier(models.split_train_test(history)[0])
+    scored = {r.seq: r for r in models.score(model, scoring.decoded_applications(spark, small), ["seq", "LoanAmount"]).collect()}
+    newest = [scored[seq] for seq in sorted(scored, reverse=True)[:100]]
+    amounts = [r.LoanAmount for r in newest if r.LoanAmount is not None]
+    got = scoring.latest_applications_risk_summary_job(spark, small).first()
+    assert (got.total_predictions, got.default_rate) == (len(newest), pytest.approx(100 * sum(r.prediction for r in newest) / len(newest)))
+    assert got.average_loan_amount == pytest.approx(sum(amounts) / len(amounts))
+
+
+def test_a_changed_history_gets_a_model_of_its_own(spark, small):
+    history = read_loan_history(spark, small)
+    state = training.fingerprint(history)
+    assert training.fingerprint(history.repartition(5)) == state
+    assert training.fingerprint(history.where("seq != 5")) != state
+    assert training.fingerprint(history.withColumn("Age", F.when(F.col("seq") == 5, 1).otherwise(F.col("Age")))) != state
+
+
 TRAIN = """
 import sys
 from pyspark.sql import SparkSession
