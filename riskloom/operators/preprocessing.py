@@ -31,7 +31,7 @@ from dataclasses import dataclass
 
 from pyspark.ml import PipelineModel
 from pyspark.ml.feature import SQLTransformer, StringIndexerModel, VectorAssembler
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Row
 from pyspark.sql import functions as F
 
 from riskloom.schema import DEFAULT_SPEC, FeatureSpec
@@ -113,9 +113,9 @@ def label_text(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
 # ---------------------------------------------------------------- statistics
 
 
-def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """One row: per numeric field the sum and count of present values over all
-    rows, and min, max and a missing flag over surviving rows."""
+def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
+    """One row (for each group of ``by``): per numeric field the sum and count of
+    present values over all rows, and min, max and a missing flag over surviving rows."""
     surv = survives(spec)
     aggs = [F.count(F.when(surv, 1)).alias("surviving_rows")]
     for c in spec.numerics:
@@ -139,11 +139,11 @@ def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataF
             F.max(F.when(surv & present, x.cast("double"))).alias(f"{c}__hi"),
             F.max(F.when(surv & ~present, 1)).alias(f"{c}__gap"),
         ]
-    return df.agg(*aggs)
+    return df.groupBy(*by).agg(*aggs)
 
 
-def category_counts(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFrame:
-    """Counts per (column, level) under the chained-indexer rule.
+def category_counts(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
+    """Counts per (column, level), within each group of ``by``, under the chained-indexer rule.
 
     ``count`` counts the rows the field's indexer sees: rows where every earlier
     required categorical is non-null. ``surviving`` counts rows where all
@@ -163,9 +163,9 @@ def category_counts(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFram
     items.append(F.struct(F.lit(spec.target).alias("column"), label_text(spec).alias("level"),
                           surv.alias("counted"), surv.alias("surviving")))
     return (
-        df.select(F.inline(F.array(*items)))
+        df.select(*by, F.inline(F.array(*items)))
         .where(F.col("counted") & F.col("level").isNotNull())
-        .groupBy("column", "level")
+        .groupBy(*by, "column", "level")
         .agg(F.count(F.lit(1)).alias("count"), F.count(F.when(F.col("surviving"), 1)).alias("surviving"))
     )
 
@@ -213,9 +213,11 @@ def fit_numeric_fills(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[
 
 def fit_preprocessing(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> PreprocessingState:
     """Learn fills, vocabularies, label levels and slot bounds from ``df``."""
-    stats = numeric_statistics(df, spec).first().asDict()
-    counts = category_counts(df, spec).collect()
+    return state_from_statistics(numeric_statistics(df, spec).first().asDict(), category_counts(df, spec).collect(), spec)
 
+
+def state_from_statistics(stats: dict, counts: list[Row], spec: FeatureSpec = DEFAULT_SPEC) -> PreprocessingState:
+    """The fitted state that follows from the row of :func:`numeric_statistics` and the rows of :func:`category_counts`."""
     n_surv = int(stats["surviving_rows"])
     if n_surv == 0:
         raise ValueError("no row has all of " + ", ".join(spec.required_categoricals) + "; nothing to fit")
