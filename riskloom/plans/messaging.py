@@ -65,6 +65,11 @@ def drop_invalid_categories_job(spark: SparkSession, folder: str) -> DataFrame:
     return kept.select("seq", "partition", "offset", *CATEGORICALS)
 
 
+def match_unseen_categories_job(spark: SparkSession, folder: str) -> DataFrame:
+    """What the unknown category values of the live applications most likely mean, and how many applications hold each."""
+    live = msg.decode_messages(spread(read_application_messages(spark, folder))).where(~F.col("corrupt")).dropDuplicates(["seq"])
+    return cleaning.match_unseen_levels(live, read_loan_history(spark, folder))
+
 
 LATENESS_BLOCK = 1 << 22
 

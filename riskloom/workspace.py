@@ -13,7 +13,7 @@ from __future__ import annotations
 import hashlib
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def shared_root(spark: SparkSession) -> str:
@@ -34,6 +34,14 @@ def fresh_folder(spark: SparkSession, purpose: str) -> str:
     return f"{shared_root(spark)}/riskloom/{purpose}/{uuid.uuid4().hex}"
 
 
+def written(df: DataFrame, purpose: str) -> DataFrame:
+    """``df``, written to the shared folder and read back: it is computed once,
+    a lost executor costs a read, and joins see the table's true size."""
+    path = fresh_folder(df.sparkSession, purpose)
+    df.write.parquet(path)
+    return df.sparkSession.read.schema(df.schema).parquet(path)
+
+
 def lasting_folder(spark: SparkSession, tables: str, purpose: str) -> str:
     """The path that every run over the folder ``tables`` shares for ``purpose``."""
     name = hashlib.sha256(tables.rstrip("/").encode()).hexdigest()[:16]
