@@ -19,7 +19,7 @@ from __future__ import annotations
 import base64
 import os
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 
 import numpy as np
@@ -38,11 +38,14 @@ SPECIAL = {"<|endoftext|>": 50256}
 @dataclass(frozen=True)
 class PackingParams:
     """``proportions``: target share per source, each above 0; without it,
-    every source's own share of all tokens, so that all queues end together."""
+    every source's own share of all tokens, so that all queues end together.
+    ``slow_vocabulary``: the same vocabulary as a tokenizer file, for texts that
+    the fast encoder refuses, such as a million spaces in a row."""
 
     length: int = 1024
     end_id: int = 0
     vocabulary: str = field(default_factory=lambda: os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.tiktoken"))
+    slow_vocabulary: str = field(default_factory=lambda: os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json"))
     proportions: dict[str, float] | None = None
     rounds_per_block: int = 1 << 14
 
@@ -56,15 +59,31 @@ def load_encoding(path: str):
     return tiktoken.Encoding("corpus", pat_str=SPLIT, mergeable_ranks=ranks, special_tokens=SPECIAL)
 
 
+def encoder(params: PackingParams) -> Callable[[str], np.ndarray]:
+    """Turns any text into its token ids."""
+    fast, slow = load_encoding(params.vocabulary), []
+
+    def encode(text: str) -> np.ndarray:
+        try:
+            return fast.encode_to_numpy(text, allowed_special="all").astype(np.uint16)
+        except ValueError:  # its pattern search runs out of stack on very long white space
+            if not slow:
+                from tokenizers import Tokenizer
+
+                slow.append(Tokenizer.from_file(params.slow_vocabulary))
+            return np.array(slow[0].encode(text, add_special_tokens=False).ids, np.uint16)
+
+    return encode
+
+
 def tokenized(docs: DataFrame, params: PackingParams) -> DataFrame:
     """(row, id, source, n, ids) of docs (id, source, text); ids as 16-bit numbers, the end id included."""
 
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoding = load_encoding(params.vocabulary)
+        encode_text = encoder(params)
         end = np.array([params.end_id], np.uint16)
         for batch in batches:
-            ids = [np.append(encoding.encode_to_numpy(t.as_py() or "", allowed_special="all").astype(np.uint16), end)
-                   for t in batch.column("text")]
+            ids = [np.append(encode_text(t.as_py() or ""), end) for t in batch.column("text")]
             yield pa.RecordBatch.from_arrays(
                 [batch.column("row"), batch.column("id"), batch.column("source"),
                  pa.array([x.size for x in ids], pa.int64()), pa.array([x.tobytes() for x in ids], pa.binary())],

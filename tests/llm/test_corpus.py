@@ -146,6 +146,18 @@ def test_packing_keeps_every_token_once(spark, odd_texts):
         assert at == end if end else at <= 1024 and at & (at - 1) == 0
 
 
+def test_very_long_runs_are_packed_whole(spark):
+    from tokenizers import Tokenizer
+
+    texts = {1: " " * 2_000_000, 2: "\n" * 1_200_000 + "end", 3: "a" * 300_000, 4: "word" + "\t " * 600_000 + "next"}
+    tokenizer = Tokenizer.from_file(os.path.join(os.environ["TOKENIZER_DIR"], "byte_bpe_50k.json"))
+    pieces = defaultdict(dict)
+    for r in packing.packed(frame(spark, texts)).select("doc_id", "start", "ids").collect():
+        pieces[r.doc_id][r.start] = r.ids
+    for k, text in texts.items():
+        assert [x for start in sorted(pieces[k]) for x in pieces[k][start]] == tokenizer.encode(text, add_special_tokens=False).ids + [0]
+
+
 def test_windows_follow_the_mixture(spark):
     texts = {k: prose(k, 60) for k in range(600)}
     sources = lambda k: "big" if k % 3 else "small"
