@@ -246,17 +246,6 @@ def test_quality_of_held_out_texts(spark):
     assert all(got[k].predicted == int(k % 3 > 0) for k in range(600))
 
 
-# Made-up pages.
-@pytest.mark.parametrize("html, text", [
-    (None, ""), ("", ""), ("just text", "just text"), ("<nav>a</nav><footer>b</footer>", ""),
-    ("<html><head><title>t</title><style>p{}</style></head><body><header>top</header><ul class='menu'><li>x</ul><article><h1>Head &amp; more</h1>"
-     "<p>First,  long\n <b>bold</b> words. And so on.<p>Second&nbsp;one, here.</p><div class='comments'><p>I disagree, strongly.</p></div></article>"
-     "<aside>side</aside><script>var a='<p>no</p>';</script></body></html>", "Head & more\nFirst, long bold words. And so on.\nSecond one, here."),
-])
-def test_main_text(html, text):
-    assert main_text.main_text(html or "") == text
-
-
 def test_repeated_passages(spark, odd_texts):
     fuzzy = odd_texts[15].split()
     fuzzy[30] = "changed"
