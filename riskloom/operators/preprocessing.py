@@ -113,11 +113,12 @@ def label_text(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
 # ---------------------------------------------------------------- statistics
 
 
-def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: tuple[str, ...] = ()) -> DataFrame:
+def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: tuple[str, ...] = (), bounds: bool = True) -> DataFrame:
     """One row (for each group of ``by``): per numeric field the sum and count of
-    present values over all rows, and min, max and a missing flag over surviving rows."""
+    present values over all rows, and min, max and a missing flag over surviving rows.
+    Without ``bounds`` only sums and counts, which read the numeric fields alone."""
     surv = survives(spec)
-    aggs = [F.count(F.when(surv, 1)).alias("surviving_rows")]
+    aggs = [F.count(F.when(surv, 1)).alias("surviving_rows")] if bounds else []
     for c in spec.numerics:
         present = ~is_missing(c, spec)
         x = F.col(c)
@@ -133,8 +134,8 @@ def numeric_statistics(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC, by: tupl
                 F.count(exact).alias(f"{c}__n_exact"),
                 F.sum(F.when(present, x.cast("double"))).alias(f"{c}__sum"),
             ]
-        aggs += [
-            F.count(F.when(present, 1)).alias(f"{c}__n"),
+        aggs.append(F.count(F.when(present, 1)).alias(f"{c}__n"))
+        aggs += [] if not bounds else [
             F.min(F.when(surv & present, x.cast("double"))).alias(f"{c}__lo"),
             F.max(F.when(surv & present, x.cast("double"))).alias(f"{c}__hi"),
             F.max(F.when(surv & ~present, 1)).alias(f"{c}__gap"),
@@ -208,7 +209,7 @@ def fills_from_statistics(stats: dict, spec: FeatureSpec = DEFAULT_SPEC) -> tupl
 
 def fit_numeric_fills(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> tuple[dict[str, float], dict[str, float]]:
     """One aggregation pass: (means, fills) of the numeric fields over all rows."""
-    return fills_from_statistics(numeric_statistics(df, spec).first().asDict(), spec)
+    return fills_from_statistics(numeric_statistics(df, spec, bounds=False).first().asDict(), spec)
 
 
 def fit_preprocessing(df: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> PreprocessingState:

@@ -71,6 +71,31 @@ def start_dashboard_refresh(stream: DataFrame, state_root: str, summary_root: st
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
+#: Size of a quantile sketch: ranks are off by about a thousandth, where a hundredth is allowed.
+SKETCH_SIZE = 2048
+
+
+def start_amount_quantiles(stream: DataFrame, result_root: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
+    """Keep a mergeable sketch of the loan amounts per purpose; each trigger merges its own rows into it."""
+
+    def merge(batch: DataFrame, batch_id: int) -> None:
+        part = batch.groupBy("LoanPurpose").agg(F.count("LoanAmount").alias("amounts"),
+                                                F.kll_sketch_agg_bigint(F.col("LoanAmount").cast("bigint"), SKETCH_SIZE).alias("sketch"))
+        sinks.merge_snapshot(part, result_root, batch_id, lambda both: both.groupBy("LoanPurpose").agg(
+            F.sum("amounts").alias("amounts"), F.kll_merge_agg_bigint("sketch").alias("sketch")))
+
+    return (stream.writeStream.foreachBatch(merge).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+
+
+def amount_quantiles(spark: SparkSession, result_root: str) -> DataFrame:
+    """Count and typical range of the loan amounts per purpose, from the newest sketches."""
+    sketches = sinks.latest_snapshot(spark, result_root)
+    if sketches is None:
+        return spark.createDataFrame([], "LoanPurpose string, amounts bigint, p10 int, median int, p90 int")
+    at = lambda rank: F.when(F.col("amounts") > 0, F.kll_sketch_get_quantile_bigint("sketch", F.lit(rank))).cast("int")
+    return sketches.select("LoanPurpose", "amounts", at(0.1).alias("p10"), at(0.5).alias("median"), at(0.9).alias("p90"))
+
+
 def _empty_summary(spark: SparkSession) -> DataFrame:
     return mon.dashboard_summary(spark.createDataFrame([], LOG_SCHEMA))
 
@@ -99,5 +124,11 @@ def stream_whole_log_summary_job(spark: SparkSession, folder: str) -> DataFrame:
     return _empty_summary(spark) if result is None else result.select(*mon.SUMMARY_COLUMNS)
 
 
+def loan_amount_quantiles_job(spark: SparkSession, folder: str) -> DataFrame:
+    root = workspace.fresh_folder(spark, "amount-quantiles")
+    finish(start_amount_quantiles(log_stream(spark, folder), f"{root}/result", f"{root}/checkpoint"))
+    return amount_quantiles(spark, f"{root}/result")
+
+
 # Reference SQL over the table ``prediction_log`` (run in DuckDB by the tests).
 STREAM_PREDICTION_COUNTS_SQL = 'SELECT prediction, CAST(count(*) AS BIGINT) AS "count" FROM prediction_log GROUP BY prediction'

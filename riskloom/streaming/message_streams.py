@@ -15,7 +15,7 @@ from riskloom.schema import APPLICATION_FIELDS, MESSAGE_SCHEMA
 from riskloom.sources import messages as msg
 from riskloom.sources import topics
 from riskloom.streaming import sinks
-from riskloom.streaming.runner import finish, trigger_options
+from riskloom.streaming.runner import finish, keyed_state_session, trigger_options
 
 
 def start_drain(stream: DataFrame, landing: str, checkpoint: str, trigger: str | None = None) -> StreamingQuery:
@@ -49,6 +49,46 @@ def start_reject_counts(stream: DataFrame, result_root: str, checkpoint: str,
             .option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
 
 
+HOUR = 3_600_000_000  # microseconds
+GRACE = HOUR // 6
+
+
+def start_reject_rates(stream: DataFrame, root: str, checkpoint: str, trigger: str | None = None, grace: int = GRACE) -> StreamingQuery:
+    """Count applications and undecodable ones per UTC hour of their broker time, while the stream runs.
+
+    Copies of a message count once, however late they come. An hour counts as
+    reported ``grace`` microseconds after its end, by the newest message of
+    earlier batches. What arrives for it later still corrects its row, and is
+    listed in a table of its own (``late`` under ``root``).
+    """
+    flagged = msg.with_reasons(stream, ("seq", "ts")).select(
+        "seq", "ts", F.timestamp_micros(F.floor(F.unix_micros("ts") / HOUR) * HOUR).alias("hour"),
+        F.col("reason").isNotNull().alias("rejected")).dropDuplicates(["seq"])
+
+    def count(batch: DataFrame, batch_id: int) -> None:
+        hours = batch.groupBy("hour").agg(F.count(F.lit(1)).alias("applications"), F.count_if("rejected").alias("rejected"), F.max("ts").alias("newest"))
+        before = sinks.read_snapshot(batch.sparkSession, f"{root}/hours", batch_id - 1, hours.schema) if batch_id else None
+        newest = None if before is None else before.agg(F.max(F.unix_micros("newest"))).first()[0]
+        late = F.lit(False) if newest is None else F.unix_micros("hour") + HOUR + grace <= newest
+        batch.persist()
+        try:
+            batch.where(late).write.mode("overwrite").parquet(f"{root}/late/batch={batch_id}")
+            sinks.merge_snapshot(hours, f"{root}/hours", batch_id, lambda both: both.groupBy("hour").agg(
+                F.sum("applications").alias("applications"), F.sum("rejected").alias("rejected"), F.max("newest").alias("newest")))
+        finally:
+            batch.unpersist()
+
+    return (flagged.writeStream.foreachBatch(count).option("checkpointLocation", checkpoint).trigger(**trigger_options(trigger)).start())
+
+
+def reject_rates(spark: SparkSession, root: str) -> DataFrame:
+    """The hours counted so far."""
+    hours = sinks.latest_snapshot(spark, f"{root}/hours")
+    if hours is None:
+        return spark.createDataFrame([], "hour timestamp, applications bigint, rejected bigint, reject_rate double")
+    return hours.select("hour", "applications", "rejected", (F.col("rejected") / F.col("applications")).alias("reject_rate"))
+
+
 def _source(spark: SparkSession, folder: str) -> DataFrame:
     return topics.message_stream(spark, topics.table_topic(folder, "application_messages"))
 
@@ -78,5 +118,12 @@ def stream_reject_counts_job(spark: SparkSession, folder: str) -> DataFrame:
     return result.select("reason", "count")
 
 
+def reject_rate_by_hour_job(spark: SparkSession, folder: str) -> DataFrame:
+    """The share of undecodable applications per hour, counted by a stream over all delivered messages."""
+    root = workspace.fresh_folder(spark, "reject-rates")
+    finish(start_reject_rates(_source(keyed_state_session(spark), folder), root, f"{root}/checkpoint"))
+    return reject_rates(spark, root)
+
+
 # Reference SQL over the table ``application_messages`` (run in DuckDB by the tests).
 DRAIN_MESSAGE_STREAM_SQL = 'SELECT seq, "partition", "offset", ts, value FROM application_messages'
