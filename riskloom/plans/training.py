@@ -18,7 +18,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from riskloom import workspace
-from riskloom.operators import models
+from riskloom.operators import calibration, models
 from riskloom.operators.models import BOOSTED, FOREST
 from riskloom.schema import APPLICATION_FIELDS, DEFAULT_SPEC
 from riskloom.sources import prediction_store as store
@@ -212,6 +212,19 @@ def tune_forest_depth_job(spark: SparkSession, folder: str) -> DataFrame:
     return spark.createDataFrame(rows, "depth int, auc double, chosen boolean, test_auc double")
 
 
+def calibrate_default_probability_job(spark: SparkSession, folder: str) -> DataFrame:
+    """Test rows with calibrated probabilities and balanced predictions.
+
+    The forest learns from four fifths of the training part, calibration and
+    threshold from the rest; all are saved as one model, which scores the test part.
+    """
+    train, test = models.split_train_test(labelled(read_loan_history(spark, folder)))
+    held = models.in_fold(F.col("seq"), 5, 0)
+    model = calibration.calibrate(models.train_classifier(train.where(~held)), train.where(held))
+    path = models.save_model(model, workspace.fresh_folder(spark, "models/calibrated"))
+    return calibration.score_calibrated(models.load_model(path), test, ["seq", "Default"])
+
+
 def persist_reload_classifier_job(spark: SparkSession, folder: str) -> DataFrame:
     """Train, save twice with overwrite, load back, and score the whole history
     with both models side by side (no join: the second model scores the first
