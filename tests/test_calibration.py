@@ -38,6 +38,6 @@ def test_calibrated_test_rows(spark):
     assert all(0 <= r.calibrated <= 1 for r in rows)
 
     loss = lambda p: -sum(math.log(min(max(p(r) if r.Default else 1 - p(r), 1e-4), 1)) for r in rows) / len(rows)
-    assert loss(lambda r: r.calibrated) < loss(lambda r: r.probability) + 0.002
+    assert loss(lambda r: r.calibrated) < loss(lambda r: r.probability)
     caught = lambda flagged: sum(r.Default for r in rows if flagged(r))
     assert caught(lambda r: r.prediction) > 2 * caught(lambda r: r.probability > 0.5)
