@@ -2,6 +2,9 @@
 
 Each stage takes (spark, docs, folder) and returns what the next one works on;
 every result is written as Parquet in the shared folder and read back.
+
+Stages drop documents by ``doc_id``, which must tell them apart: of rows that
+share an id, all go with the first that is dropped. Rows without an id stay.
 """
 
 from __future__ import annotations

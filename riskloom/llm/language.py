@@ -119,6 +119,16 @@ def best_temperature(logits: np.ndarray, labels: np.ndarray) -> float:
     return float(grid[int(np.argmin(loss))])
 
 
+def training_sample(labelled: DataFrame, rows: int, params: LanguageParams) -> DataFrame:
+    """(lang, key, text): about ``train_rows`` of the ``rows`` labelled ones, those whose hash lies under the wanted share.
+
+    The hash is that of the id; rows without one are drawn each by itself, so any number of them keeps the bound.
+    """
+    own = F.when(F.col("id").isNull(), F.xxhash64("text", F.monotonically_increasing_id())).otherwise(F.xxhash64("id"))
+    return labelled.select("lang", F.pmod(own, F.lit(1 << 30)).alias("key"), "text").where(
+        F.col("key") < int((1 << 30) * min(1.0, params.train_rows / max(rows, 1))))
+
+
 def train_language_model(labelled: DataFrame, params: LanguageParams = LanguageParams()) -> LanguageModel:
     """Learn from labelled (id, text, lang) rows without nulls."""
     rows, held = document_frequencies(labelled.select("text"), params)
@@ -132,11 +142,7 @@ def train_language_model(labelled: DataFrame, params: LanguageParams = LanguageP
                     [pa.array([lang]), pa.array([key], pa.int64()), pa.array([used.astype(np.int32).tobytes()], pa.binary()),
                      pa.array([values.astype(np.float32).tobytes()], pa.binary())], names=["lang", "key", "slots", "values"])
 
-    # A row is in the sample when its hash lies under the wanted share.
-    key = F.pmod(F.xxhash64("id"), F.lit(1 << 30))
-    sample = labelled.select("lang", key.alias("key"), "text").where(
-        F.col("key") < int((1 << 30) * min(1.0, params.train_rows / max(rows, 1))))
-    got = sorted(sample.mapInArrow(features, "lang string, key bigint, slots binary, values binary").collect(),
+    got = sorted(training_sample(labelled, rows, params).mapInArrow(features, "lang string, key bigint, slots binary, values binary").collect(),
                  key=lambda r: (r["key"], r["lang"], r["slots"], r["values"]))
     languages = sorted({r["lang"] for r in got})
     samples = [(np.frombuffer(r["slots"], np.int32), np.frombuffer(r["values"], np.float32), languages.index(r["lang"])) for r in got]

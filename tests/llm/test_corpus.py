@@ -179,6 +179,13 @@ def test_languages_of_held_out_texts(spark):
     assert all(got[k].lang_pred == sorted(letters)[k % 3] and 0 <= got[k].score <= 1 for k in range(300))
 
 
+def test_language_sample_is_bounded_without_ids(spark):
+    rows = [(None, "same text" if k % 2 else f"text {k}", "aa") for k in range(6000)] + [(k, f"own {k}", "bb") for k in range(3000)]
+    labelled = spark.createDataFrame(rows, "id long, text string, lang string").repartition(3)
+    got = Counter(r.lang for r in language.training_sample(labelled, 9000, language.LanguageParams(train_rows=900)).collect())
+    assert 480 < got["aa"] < 720 and 220 < got["bb"] < 380
+
+
 def test_shards_are_even_and_keep_copies_together(spark):
     texts = {k: prose(k, 5) for k in range(300)} | {k: prose(k // 3, 4) for k in range(1000, 1060)} | {k: "hot" for k in range(2000, 2180)} | {3000: None}
     rows = sharding.balanced_shards(frame(spark, texts)).collect()
