@@ -34,17 +34,18 @@ SMOOTHING = 0.1
 @dataclass(frozen=True)
 class MarkovParams:
     """``known_words`` bounds the words sent to the tasks, ``symbols`` those with a
-    probability of their own per state. ``warm_texts`` bounds the texts that give
-    the first pass its starting values; ``passes`` then run over all texts."""
+    probability of their own per state. About ``warm_texts`` texts of at most
+    ``warm_tokens`` tokens give the first pass its starting values; ``passes``
+    then run over all texts."""
 
     states: int = 8
     symbols: int = 8_000
     classes: int = 256
     known_words: int = 200_000
     warm_texts: int = 1_500
+    warm_tokens: int = 10_000
     warm_passes: int = 25
     passes: int = 4
-    span: int = 64
     seed: int = 42
 
 
@@ -170,31 +171,59 @@ class HiddenMarkov:
     moves: np.ndarray
     emits: np.ndarray
 
-    def expected_counts(self, spans: np.ndarray, lengths: np.ndarray, opening: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """Baum-Welch counts of spans (rows x time, padded) that open a text or go on with one."""
-        rows, width = spans.shape
-        emits = self.emits[spans.T]  # time x rows x states
-        alive = np.arange(width)[:, None] < lengths[None, :]
+    def _forward(self, symbols: np.ndarray, alive: np.ndarray, state: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Emissions, scaled forward states and scales of symbols (time x texts) that follow ``state``."""
+        emits = self.emits[symbols]
         emits[~alive] = 1.0
-        forward, scale = np.empty_like(emits), np.empty((width, rows))
-        state = np.where(opening[:, None], self.start, np.full(len(self.start), 1 / len(self.start))) * emits[0]
-        for t in range(width):
-            if t:
-                state = (forward[t - 1] @ self.moves) * emits[t]
-            scale[t] = state.sum(1) + 1e-300
-            forward[t] = state / scale[t][:, None]
-        moves, back = np.zeros_like(self.moves), np.ones((rows, len(self.start)))
-        posterior = np.empty_like(emits)
-        for t in range(width - 1, -1, -1):
-            posterior[t] = forward[t] * back
-            if t:
-                ahead = emits[t] * back / scale[t][:, None]
-                moves += (forward[t - 1] * alive[t][:, None]).T @ ahead
-                back = np.where(alive[t][:, None], ahead @ self.moves.T, 1.0)
-        start = posterior[0][opening].sum(0)
-        flat, weight = spans.T[alive], posterior[alive]
-        used = np.stack([np.bincount(flat, weight[:, k], len(self.emits)) for k in range(len(self.start))], axis=1)
-        return start, moves * self.moves, used
+        forward, scale = np.empty_like(emits), np.empty((*alive.shape, 1))
+        for t in range(len(symbols)):
+            state = (forward[t - 1] @ self.moves if t else state) * emits[t]
+            scale[t] = state.sum(1, keepdims=True) + 1e-300
+            forward[t] = state / scale[t]
+        return emits, forward, scale
+
+    def expected_counts(self, texts: list[np.ndarray], cells: int = 1 << 16) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Baum-Welch counts of whole texts: first states, moves between states, symbols per state.
+
+        All texts run side by side, in blocks of about ``cells`` symbols. Only the
+        states between blocks are kept; the backward recursion computes each
+        block's forward states again, so memory does not grow with a text's states.
+        """
+        texts = sorted((t for t in texts if t.size), key=lambda t: -t.size)
+        start, moves, used = np.zeros_like(self.start), np.zeros_like(self.moves), np.zeros_like(self.emits)
+        if not texts:
+            return start, moves, used
+        sizes = np.array([t.size for t in texts])
+        flat, firsts = np.concatenate(texts), np.concatenate(([0], np.cumsum(sizes)[:-1]))
+
+        def block(at: int, width: int, live: int) -> tuple[np.ndarray, np.ndarray]:
+            times = at + np.arange(width)[:, None]
+            alive = times < sizes[None, :live]
+            return flat[np.where(alive, firsts[:live] + times, 0)], alive
+
+        entered, at, state = [], 0, np.tile(self.start, (len(texts), 1))
+        while at < sizes[0]:
+            live = int(np.searchsorted(-sizes, -at, "left"))
+            width = min(max(1, cells // live), int(sizes[0]) - at)
+            entered.append((at, width, state[:live]))
+            at += width
+            if at < sizes[0]:
+                state = self._forward(*block(*entered[-1][:2], live), state[:live])[1][-1] @ self.moves
+
+        ahead = np.empty((0, len(self.start)))  # what the symbols after a block say of the states entering the next one
+        for at, width, state in reversed(entered):
+            symbols, alive = block(at, width, len(state))
+            emits, forward, scale = self._forward(symbols, alive, state)
+            posterior, back = np.empty_like(emits), np.ones_like(state)
+            for t in range(width - 1, -1, -1):
+                moves += forward[t, :len(ahead)].T @ ahead
+                back[:len(ahead)] = ahead @ self.moves.T
+                posterior[t] = forward[t] * back
+                live = int(alive[t].sum())
+                ahead = emits[t, :live] * back[:live] / scale[t, :live]
+            seen, weight = symbols[alive], posterior[alive]
+            used += np.stack([np.bincount(seen, weight[:, k], len(used)) for k in range(len(self.start))], axis=1)
+        return posterior[0].sum(0), moves * self.moves, used
 
     def log10_likelihood(self, texts: list[np.ndarray]) -> np.ndarray:
         """Exact log10 probability of every text's symbols; longest texts run on as others end."""
@@ -220,27 +249,11 @@ def normalised(start: np.ndarray, moves: np.ndarray, used: np.ndarray, prior: np
     return HiddenMarkov((start + 1) / (start + 1).sum(), (moves + 1) / (moves + 1).sum(1, keepdims=True), emits / emits.sum(0))
 
 
-def _spans(texts: list[np.ndarray], width: int) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    parts = [(t[k:k + width], k == 0) for t in texts for k in range(0, t.size, width)]
-    spans = np.zeros((len(parts), width), np.int64)
-    for row, (part, _) in enumerate(parts):
-        spans[row, :part.size] = part
-    return spans, np.array([p.size for p, _ in parts], int), np.array([first for _, first in parts], bool)
-
-
-def _counted(model: HiddenMarkov, texts: list[np.ndarray], width: int) -> list[np.ndarray]:
-    sums = [np.zeros_like(model.start), np.zeros_like(model.moves), np.zeros_like(model.emits)]
-    spans, lengths, opening = _spans(texts, width)
-    for k in range(0, len(spans), 1024):
-        for total, part in zip(sums, model.expected_counts(spans[k:k + 1024], lengths[k:k + 1024], opening[k:k + 1024])):
-            total += part
-    return sums
-
-
 def train(symbols: DataFrame, rows: int, params: MarkovParams) -> HiddenMarkov:
     """Fit the model on symbols (row, symbols) of ``rows`` training texts."""
     size, k = params.symbols + params.classes, params.states
-    share = F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(min(1.0, params.warm_texts / max(1, rows)) * (1 << 30))
+    share = (F.pmod(F.xxhash64("row"), F.lit(1 << 30)) < int(min(1.0, params.warm_texts / max(1, rows)) * (1 << 30))) & (
+        F.octet_length("symbols") <= 2 * params.warm_tokens)
     warm = [np.frombuffer(r["symbols"], np.uint16) for r in sorted(symbols.where(share).collect())]
     prior = np.bincount(np.concatenate(warm), minlength=size) + 0.01 if warm else np.ones(size)
     prior = prior / prior.sum()
@@ -250,7 +263,7 @@ def train(symbols: DataFrame, rows: int, params: MarkovParams) -> HiddenMarkov:
         used[:, random.integers(k)] += np.bincount(text, minlength=size)
     model = normalised(np.zeros(k), np.eye(k) * 50, used, prior)
     for _ in range(params.warm_passes if warm else 0):
-        model = normalised(*_counted(model, warm, params.span), prior)
+        model = normalised(*model.expected_counts(warm), prior)
 
     columns = [f"s{i}" for i in range(k)]
     for _ in range(params.passes if rows else 0):
@@ -258,9 +271,8 @@ def train(symbols: DataFrame, rows: int, params: MarkovParams) -> HiddenMarkov:
             sums = [np.zeros_like(model.start), np.zeros_like(model.moves), np.zeros_like(model.emits)]
             for batch in batches:
                 texts = [np.frombuffer(x.as_py(), np.uint16) for x in batch.column("symbols")]
-                for k in range(0, len(texts), 500):
-                    for total, part in zip(sums, _counted(model, texts[k:k + 500], params.span)):
-                        total += part
+                for total, part in zip(sums, model.expected_counts(texts)):
+                    total += part
             table = np.vstack([sums[0][None], sums[1], sums[2]])
             slots = np.flatnonzero(table.any(1))
             yield pa.RecordBatch.from_arrays([pa.array(slots, pa.int64()), *(pa.array(table[slots, i]) for i in range(table.shape[1]))],

@@ -245,6 +245,29 @@ def test_forward_recursion_sums_all_paths():
         assert got == pytest.approx(math.log10(paths))
 
 
+def test_expected_counts_sum_all_paths_of_uncut_texts():
+    rng = np.random.default_rng(2)
+    share = lambda *shape: (lambda x: x / x.sum(-1, keepdims=True))(rng.random(shape))
+    model = markov.HiddenMarkov(share(2), share(2, 2), share(2, 4).T)
+    texts = [rng.integers(0, 4, size).astype(np.uint16) for size in (1, 7, 3, 7, 2, 0, 9)]
+    start, moves, used = np.zeros(2), np.zeros((2, 2)), np.zeros((4, 2))
+    for text in filter(len, texts):
+        paths = {}
+        for path in np.ndindex(*[2] * len(text)):
+            steps = [model.moves[a, b] for a, b in zip(path, path[1:])]
+            paths[path] = model.start[path[0]] * math.prod(steps) * math.prod(model.emits[s, k] for s, k in zip(text, path))
+        for path, p in paths.items():
+            p /= sum(paths.values())
+            start[path[0]] += p
+            for a, b in zip(path, path[1:]):
+                moves[a, b] += p
+            for s, k in zip(text, path):
+                used[s, k] += p
+    for cells in (1, 12, 1000):  # blocks of one step, of a few, and one for everything
+        for got, want in zip(model.expected_counts(texts, cells), (start, moves, used)):
+            assert got == pytest.approx(want)
+
+
 def test_quality_of_held_out_texts(spark):
     texts = {k: (prose(k, 40) if k % 3 else prose(k, 4) + " $$ ||" * 20) for k in range(600)} | {900: None, 901: "", 902: "x" * 100_000}
     labels = spark.createDataFrame([(k, int(k % 3 > 0)) for k in range(600)] + [(900, None)], "doc_id long, quality int")
@@ -277,6 +300,27 @@ def test_passages_with_scattered_changes_are_found(spark):
     assert sum(missed.values()) <= 6, missed
 
 
+def test_exact_repeats_are_found_wherever_their_parts_occur_before(spark):
+    """Every run of 50 words that an earlier document also has lies, but for its edge, in a passage."""
+    shared, rng = prose(70, 80).split(), random.Random(71)
+    texts = {k: f"{prose(80 + k, 30)} {' '.join(shared[10 * k:10 * k + 13])} {prose(90 + k, 30)}" for k in range(8)}
+    texts |= {100: f"{prose(72, 40)} {' '.join(shared)} {prose(73, 20)}", 101: f"{' '.join(shared)} {prose(74, 50)}"}
+    source = prose(75, 900).split()
+    for k in range(200, 260):  # overlapping cuts of one text, many of them short
+        pieces = [source[at:at + rng.choice((10, 25, 45, 50, 51, 70))] for at in rng.sample(range(820), 4)]
+        texts[k] = " ".join(f"{' '.join(piece)} {prose(1000 * k + n, 15)}" for n, piece in enumerate(pieces))
+    covered, seen = defaultdict(set), {}
+    for r in passages.repeated_passages(frame(spark, texts)).collect():
+        assert r.match_id < r.doc_id and r.words >= 50
+        covered[r.doc_id] |= set(range(r.start, r.start + r.words))
+    assert covered[101] >= set(range(80))
+    for k in sorted(texts):
+        words = texts[k].split()
+        runs = {at: tuple(words[at:at + 50]) for at in range(len(words) - 49)}
+        assert all(len(covered[k] & set(range(at, at + 50))) >= 32 for at, run in runs.items() if run in seen)
+        seen |= dict.fromkeys(runs.values())
+
+
 def test_every_copy_of_a_passage_is_found(spark):
     passage = prose(50, 70)
     texts = {1: f"{prose(51, 40)} {passage}", 2: f"{passage} {prose(52, 30)} {passage} {passage}"}
