@@ -191,3 +191,11 @@ def test_rule_model_survives_save_load_and_scores_like_sql(spark, small, kind, p
            "AND EmploymentType IN ('Full-time', 'Part-time', 'Unemployed') AND HasCoSigner IN ('Yes', 'No')")
     only_known = scored.join(clean.select("seq"), "seq", "left_semi")
     assert_matches_sql(only_known, small, sql)
+
+
+def test_large_training_tables_get_large_partitions(spark):
+    """Every partition sends statistics of all open tree nodes, so their number must stay far behind the rows."""
+    assert [models.training_partitions(n) for n in (0, 5_000, 160_000)] == [1, 1, 32]
+    assert models.training_partitions(16_000_000) <= 200
+    assert models.training_partitions(100_000_000) >= 400
+    assert models.classifier(models.FOREST).getCheckpointInterval() == -1
