@@ -6,10 +6,10 @@ of the other fields; a key's records are all linked with one another, and one
 link from each to the lowest is enough. No pair is ever compared, and very many
 alike records make no more links than rows.
 
-A record has such a key for every two fields left out. To spare most records
-that, the fields are first dealt into four blocks: two differences touch two
-blocks at most, so a record that shares no two whole blocks with another has no
-link at all.
+A record has such a key for every two fields left out. To spare most of these,
+the fields are first dealt into four blocks: two differences touch two blocks at
+most, so a record that shares no two whole blocks with another has no link at
+all, and one that does differs from it only in fields of the other blocks.
 """
 
 from __future__ import annotations
@@ -25,6 +25,7 @@ from riskloom.operators.cleaning import level_key
 from riskloom.schema import DEFAULT_SPEC, FeatureSpec
 
 BLOCKS = 4
+TWO_BLOCKS = list(combinations(range(BLOCKS), 2))
 
 
 def field_hashes(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
@@ -33,27 +34,34 @@ def field_hashes(spec: FeatureSpec = DEFAULT_SPEC) -> Column:
     return F.array(*[F.xxhash64(F.lit(k), v.isNull(), v) for k, v in enumerate(values)])
 
 
-def _possible(records: DataFrame, fields: int) -> DataFrame:
-    """The records that share two whole blocks of fields with another record."""
+def _block_hashes(fields: int) -> list[Column]:
+    """One hash per block of the ``hashes``."""
     # Dealt in turn, so that every block gets some of the fields with many values, which come last.
-    blocks = [[F.col("hashes")[k] for k in range(b, fields, BLOCKS)] for b in range(BLOCKS)]
-    keys = F.array(*[F.xxhash64(F.lit(k), *blocks[a], *blocks[b]) for k, (a, b) in enumerate(combinations(range(BLOCKS), 2))])
-    each = records.select("seq", F.explode(keys).alias("key"))
-    shared = each.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key")
-    return records.join(each.join(shared, "key", "left_semi").select("seq").distinct(), "seq", "left_semi")
+    return [F.xxhash64(*[F.col("hashes")[k] for k in range(b, fields, BLOCKS)]).alias(f"block_{b}") for b in range(BLOCKS)]
+
+
+def _possible(records: DataFrame) -> DataFrame:
+    """(seq, shared): the records that share two whole blocks of fields with another record, one bit per such two blocks."""
+    keys = F.array(*[F.xxhash64(F.lit(k), f"block_{a}", f"block_{b}") for k, (a, b) in enumerate(TWO_BLOCKS)])
+    each = records.select("seq", F.posexplode(keys).alias("k", "key"))
+    shared = workspace.written(each.groupBy("key").agg(F.count(F.lit(1)).alias("n")).where("n > 1").select("key"), "linkage/shared")
+    return workspace.written(each.join(shared, "key", "left_semi").groupBy("seq").agg(F.bit_or(F.expr("shiftleft(1, k)")).alias("shared")), "linkage/possible")
 
 
 def _links(records: DataFrame, fields: int) -> DataFrame:
     """(a, b): each record and the lowest one that it differs from in two fields at most, per key."""
     xor = lambda parts: reduce(lambda a, b: a.bitwiseXOR(b), parts)
     hashes = [F.col("hashes")[k] for k in range(fields)]
-    whole = records.select("seq", "hashes", F.transform("hashes", lambda h: F.xxhash64(h)).alias("again")).select(
+    whole = records.select("seq", "shared", "hashes", F.transform("hashes", lambda h: F.xxhash64(h)).alias("again")).select(
         "*", xor(hashes).alias("all"), xor([F.col("again")[k] for k in range(fields)]).alias("all_again"))
-    pairs = F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j")) for i, j in combinations(range(fields), 2)])
+    # Records that differ in fields i and j share the blocks without these, so only such two fields are left out.
+    apart = lambda i, j: sum(1 << k for k, two in enumerate(TWO_BLOCKS) if not {i % BLOCKS, j % BLOCKS} & set(two))
+    pairs = F.filter(F.array(*[F.struct(F.lit(i).alias("i"), F.lit(j).alias("j"), F.lit(apart(i, j)).alias("apart"))
+                               for i, j in combinations(range(fields), 2)]), lambda p: p["apart"].bitwiseAND(F.col("shared")) != 0)
     # Two independent hashes of the remaining fields: 128 bits, so that unlike records never meet.
     without = lambda total, part, p: F.col(total).bitwiseXOR(F.get(part, p["i"])).bitwiseXOR(F.get(part, p["j"]))
     keyed = workspace.written(whole.select("seq", F.explode(F.transform(pairs, lambda p: F.struct(
-        p["i"].alias("i"), p["j"].alias("j"), without("all", "hashes", p).alias("x"), without("all_again", "again", p).alias("y")))).alias("key")),
+        without("all", "hashes", p).alias("x"), without("all_again", "again", p).alias("y")))).alias("key")),
         "linkage/keys")
     lowest = workspace.written(keyed.groupBy("key").agg(F.min("seq").alias("low"), F.count(F.lit(1)).alias("n")).where("n > 1").drop("n"),
                                "linkage/lowest")
@@ -83,10 +91,13 @@ def link_records(history: DataFrame, spec: FeatureSpec = DEFAULT_SPEC) -> DataFr
     """(seq, group_seq) per row: the lowest ``seq`` of the rows that links connect it with, itself included."""
     fields = len(spec.categoricals) + len(spec.numerics)
     rows = history.select("seq", field_hashes(spec).alias("hashes"))
-    # Equal rows are one record from here on, however many there are.
-    records = workspace.written(rows.groupBy("hashes").agg(F.min("seq").alias("seq")), "linkage/records")
-    links = workspace.written(_links(_possible(records, fields), fields), "linkage/links")
+    # Equal rows are one record from here on, however many there are. Two hashes stand for a record's
+    # fields, and the single ones are taken from the history again for the few records that need them.
+    again = F.xxhash64(F.lit("again"), F.reverse("hashes"))
+    marked = rows.select("seq", F.xxhash64("hashes").alias("x"), again.alias("y"), *_block_hashes(fields))
+    records = workspace.written(marked.groupBy("x", "y").agg(
+        F.min("seq").alias("seq"), *[F.first(f"block_{b}").alias(f"block_{b}") for b in range(BLOCKS)]), "linkage/records")
+    links = workspace.written(_links(rows.join(_possible(records), "seq"), fields), "linkage/links")
     groups = lowest_connected(links)
-    placed = workspace.written(records.join(groups, F.col("seq") == F.col("node"), "left").select(
-        "hashes", F.coalesce("low", "seq").alias("group_seq")), "linkage/groups")
-    return rows.join(placed, "hashes").select("seq", "group_seq")
+    placed = records.join(groups, F.col("seq") == F.col("node"), "left").select("x", "y", F.coalesce("low", "seq").alias("group_seq"))
+    return marked.select("seq", "x", "y").join(placed, ["x", "y"]).select("seq", "group_seq")

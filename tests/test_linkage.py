@@ -89,3 +89,19 @@ def test_long_chains_end_at_their_lowest_node(spark):
 
 def test_empty_history(spark):
     assert linkage.link_records(frame(spark, [])).collect() == []
+
+
+def test_only_fields_that_can_differ_are_left_out(spark, monkeypatch):
+    """Two invented records that differ in two fields need few keys, however many fields there are."""
+    sizes, write = {}, linkage.workspace.written
+
+    def counted(df, purpose):
+        out = write(df, purpose)
+        sizes[purpose] = out.count()
+        return out
+
+    monkeypatch.setattr(linkage.workspace, "written", counted)
+    row = {c: "Yes" for c in CATEGORICALS} | {c: 7 for c in NUMERICS} | {"InterestRate": 1.5, "DTIRatio": 0.1, "LoanID": "1-A", "Default": 0}
+    rows = [row | {"seq": 1}, row | {"seq": 2, "Age": 30, "Income": 5}]
+    assert sorted(map(tuple, linkage.link_records(frame(spark, rows)).collect())) == [(1, 1), (2, 1)]
+    assert sizes["linkage/keys"] == 2 * 28
