@@ -53,7 +53,11 @@ def fitted(history: DataFrame) -> tuple[PipelineModel, pp.PreprocessingState, Da
 
 def index_categories(history: DataFrame) -> DataFrame:
     _, _, out = fitted(history)
-    return out.select("seq", *[F.col(pp.working_name(c, "index")).alias(f"{c}_index") for c in spec.categoricals])
+    out = out.select("seq", *[F.col(pp.working_name(c, "index")).alias(f"{c}_index") for c in spec.categoricals])
+    # The indexer describes its levels in the columns' metadata, padded with nulls, which no table can be written with.
+    for c in spec.categoricals:
+        out = out.withMetadata(f"{c}_index", {})
+    return out
 
 
 def one_hot_encode(history: DataFrame) -> DataFrame:

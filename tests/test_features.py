@@ -165,3 +165,9 @@ def test_missing_model_field_fails_early(spark, small):
 
     with pytest.raises(ValueError, match="DTIRatio"):
         fe.select_model_columns(read_loan_history(spark, small).drop("DTIRatio"))
+
+
+def test_category_indexes_can_be_written_as_a_table(spark, small, tmp_path):
+    out = fe.index_categories_job(spark, small)
+    out.write.parquet(f"{tmp_path}/indexes")
+    assert sorted(spark.read.parquet(f"{tmp_path}/indexes").collect()) == sorted(out.collect())
