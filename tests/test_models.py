@@ -199,3 +199,8 @@ def test_large_training_tables_get_large_partitions(spark):
     assert models.training_partitions(16_000_000) <= 200
     assert models.training_partitions(100_000_000) >= 400
     assert models.classifier(models.FOREST).getCheckpointInterval() == -1
+
+
+def test_a_forest_keeps_no_state_per_row_and_tree(spark):
+    """One id per row and tree, for several levels at once, would outgrow the executors' memory on large tables."""
+    assert not models.classifier(models.FOREST).getCacheNodeIds()
