@@ -328,6 +328,17 @@ def test_every_copy_of_a_passage_is_found(spark):
     assert {(r.doc_id, r.start, r.words, r.match_id, r.match_start) for r in got} == {(2, at, 70, 1, 40) for at in (0, 100, 170)}
 
 
+def test_passage_search_leaves_only_its_result(spark, odd_texts):
+    from pathlib import Path
+
+    from riskloom import workspace
+
+    folder = Path(workspace.shared_root(spark).removeprefix("file:")) / "riskloom/corpus"
+    before = set(folder.glob("*/*"))
+    assert passages.repeated_passages(frame(spark, odd_texts)).count()
+    assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"passages", "more-passages"}
+
+
 def test_empty_tables(spark):
     none = frame(spark, {1: "x"}).where("doc_id = 0")
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
