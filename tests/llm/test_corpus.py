@@ -6,6 +6,7 @@ import hashlib
 import math
 import os
 import random
+import time
 import zlib
 from collections import Counter, defaultdict
 from itertools import combinations
@@ -339,6 +340,22 @@ def test_passage_search_leaves_only_its_result(spark, odd_texts):
     assert {path.parent.name for path in set(folder.glob("*/*")) - before} == {"passages", "more-passages"}
 
 
+def test_stored_tables_leave_no_shuffle_files(spark):
+    from pathlib import Path
+
+    from riskloom.llm.tables import settle
+
+    local = Path(spark._jvm.org.apache.spark.SparkEnv.get().blockManager().diskBlockManager().localDirsString()[0])
+    before = set(local.glob("*/shuffle_*.data"))
+    assert settle(spark.range(1000).repartition(3, "id"), "numbers").count() == 1000
+    for _ in range(50):  # files are removed in the background
+        left = {path for path in set(local.glob("*/shuffle_*.data")) - before if path.stat().st_size > 1000}
+        if not left:
+            break
+        time.sleep(0.1)
+    assert not left
+
+
 def test_empty_tables(spark):
     none = frame(spark, {1: "x"}).where("doc_id = 0")
     benchmark, labels = spark.createDataFrame([], "item_id long, text string"), spark.createDataFrame([], "doc_id long, quality int")
