@@ -204,3 +204,7 @@ def test_large_training_tables_get_large_partitions(spark):
 def test_a_forest_keeps_no_state_per_row_and_tree(spark):
     """One id per row and tree, for several levels at once, would outgrow the executors' memory on large tables."""
     assert not models.classifier(models.FOREST).getCacheNodeIds()
+
+
+def test_boosting_keeps_no_node_id_per_row(spark):
+    assert not models.classifier(models.BOOSTED).getCacheNodeIds()
