@@ -208,3 +208,15 @@ def test_a_forest_keeps_no_state_per_row_and_tree(spark):
 
 def test_boosting_keeps_no_node_id_per_row(spark):
     assert not models.classifier(models.BOOSTED).getCacheNodeIds()
+
+
+def test_statistics_of_large_forests_fit_a_cores_cache(spark, small, monkeypatch):
+    from riskloom.sources.tables import read_loan_history
+
+    assert models.statistics_megabytes(150_000) == 1024 and models.statistics_megabytes(16_000_000) == 1
+    budgets, build = [], models.classifier
+    monkeypatch.setattr(models, "classifier", lambda *a: budgets.append(build(*a).getMaxMemoryInMB()) or build(*a))
+    monkeypatch.setattr(models, "statistics_megabytes", lambda rows: 1)
+    history = read_loan_history(spark, small).where("Default IS NOT NULL")
+    model = models.train_classifier(history, params={"numTrees": 3})
+    assert budgets == [1] and models.auc(models.score(model, history, ["Default"])) > 0.6
