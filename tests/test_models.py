@@ -220,3 +220,18 @@ def test_statistics_of_large_forests_fit_a_cores_cache(spark, small, monkeypatch
     history = read_loan_history(spark, small).where("Default IS NOT NULL")
     model = models.train_classifier(history, params={"numTrees": 3})
     assert budgets == [1] and models.auc(models.score(model, history, ["Default"])) > 0.6
+
+
+def test_candidates_share_the_preprocessing_of_their_rows(spark, small, monkeypatch):
+    from riskloom.sources.tables import read_loan_history
+
+    history = read_loan_history(spark, small).where("Default IS NOT NULL")
+    candidates = [{"numTrees": 3, "maxDepth": d} for d in (2, 5)]
+    alone = [models.train_classifier(history, params=params) for params in candidates]
+    fits, fit = [], models.pp.fit_preprocessing_model
+    monkeypatch.setattr(models.pp, "fit_preprocessing_model", lambda *a: fits.append(1) or fit(*a))
+    together = models.train_classifiers(history, candidates)
+    assert len(fits) == 1
+    for one, other in zip(alone, together):
+        assert sorted(models.score(one, history, ["seq"]).collect()) == sorted(models.score(other, history, ["seq"]).collect())
+    assert len(tr.cross_validated_aucs(history, candidates)) == 2 and len(fits) == 1 + tr.FOLDS
